@@ -92,30 +92,41 @@ def write_version(df: DataFrame, area_root: str, table: str) -> str:
     return path
 
 
-def current_versions(spark: SparkSession, area_root: str) -> dict[str, str]:
-    """Table name -> folder of its published version (empty before any publish)."""
+def current_manifest(spark: SparkSession, area_root: str) -> dict:
+    """The newest published manifest: ``tables`` (name -> folder) and ``meta``."""
     names = [n for n in fs.list_names(spark, f"{area_root}/{MANIFESTS}") if n.endswith(".json")]
     if not names:
-        return {}
+        return {"tables": {}, "meta": {}}
     manifest = json.loads(fs.read_text(spark, f"{area_root}/{MANIFESTS}/{names[-1]}"))
-    return dict(manifest["tables"])
+    manifest.setdefault("meta", {})
+    return manifest
+
+
+def current_versions(spark: SparkSession, area_root: str) -> dict[str, str]:
+    """Table name -> folder of its published version (empty before any publish)."""
+    return dict(current_manifest(spark, area_root)["tables"])
 
 
 def publish(spark: SparkSession, area_root: str, locations: dict[str, str],
-            database: str | None = None) -> dict[str, str]:
+            database: str | None = None, meta: dict | None = None) -> dict[str, str]:
     """Make ``locations`` the current versions of their tables, all at once.
 
-    Tables not named keep their current version.  When ``database`` is given
-    the tables are also registered in the catalog as ``database.table``.
+    Tables not named keep their current version.  ``meta`` (small JSON values,
+    such as the deliveries merged so far) is published in the same manifest.
+    When ``database`` is given the tables are also registered in the catalog
+    as ``database.table``.
     """
     for table, path in locations.items():
         if not fs.exists(spark, f"{path}/{SUCCESS}"):
             raise RuntimeError(f"version of {table} at {path} is not complete")
-    tables = current_versions(spark, area_root)
+    previous = current_manifest(spark, area_root)
+    tables = dict(previous["tables"])
     tables.update(locations)
+    merged_meta = dict(previous["meta"])
+    merged_meta.update(meta or {})
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     body = json.dumps({"published_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-                       "tables": tables}, sort_keys=True)
+                       "tables": tables, "meta": merged_meta}, sort_keys=True)
     fs.mkdirs(spark, f"{area_root}/{MANIFESTS}")
     fs.write_text(spark, f"{area_root}/{MANIFESTS}/{stamp}.json", body)
     if database:
