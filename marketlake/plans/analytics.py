@@ -217,3 +217,37 @@ def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cross_state_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.cross_state_shipments(load_marts(spark, source_dir))
+
+
+# ---------------------------------------------------- sketches and models
+
+def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers per purchase month and state, estimated with HyperLogLog++."""
+    from marketlake.operators import approx
+    return approx.approx_distinct_buyers(load_marts(spark, source_dir))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from marketlake.operators import approx
+    return approx.approx_lead_time_quantiles(load_marts(spark, source_dir))
+
+
+def approx_top_sellers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top sellers by item lines over every delivery's raw items, in one sketch pass."""
+    from marketlake.contracts import ORDER_ITEMS
+    from marketlake.operators import approx
+    return approx.approx_top_sellers(read_table(spark, source_dir, ORDER_ITEMS.raw), k)
+
+
+def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of a low review per delivered, reviewed order; the fitted model is saved."""
+    from marketlake.operators import models
+    layout = Layout.for_source(spark, source_dir)
+    return models.review_score_model(load_marts(spark, source_dir), layout.model("review_score"))
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of late delivery from facts known at purchase; the fitted model is saved."""
+    from marketlake.operators import models
+    layout = Layout.for_source(spark, source_dir)
+    return models.late_delivery_model(load_marts(spark, source_dir), layout.model("late_delivery"))
