@@ -251,3 +251,181 @@ def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from marketlake.operators import models
     layout = Layout.for_source(spark, source_dir)
     return models.late_delivery_model(load_marts(spark, source_dir), layout.model("late_delivery"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over the delivered tables registered as views, what
+# the job of the same name returns.  Tests run both and compare.
+
+from marketlake.functions.conform_sql import as_double, as_int, money, trimmed
+from marketlake.operators.marts_sql import star_query
+
+_GMV = "CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))), 0) AS DECIMAL(18,2))"
+
+DIM_CUSTOMER_SQL = star_query("SELECT * FROM dim_customer")
+DIM_SELLER_SQL = star_query("SELECT * FROM dim_seller")
+DIM_PRODUCT_SQL = star_query("SELECT * FROM dim_product")
+DIM_CALENDAR_SQL = star_query("SELECT * FROM dim_calendar")
+FACT_ORDER_ITEMS_SQL = star_query("SELECT * FROM fact_order_items")
+FACT_ORDERS_SQL = star_query("SELECT * FROM fact_orders")
+
+BUILD_STAR_SCHEMA_SQL = star_query(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT d FROM latest) AS ingestion_date, count(*) AS n_rows FROM {t}"
+    for t in ("dim_customer", "dim_seller", "dim_product", "dim_calendar", "fact_order_items",
+              "fact_orders")))
+
+KPI_GMV_ORDERS_SQL = star_query(f"""SELECT purchase_month, state, category, {_GMV} AS gmv,
+  count(DISTINCT order_id) AS n_orders FROM items_enriched GROUP BY purchase_month, state, category""")
+
+KPI_LEAD_TIME_SQL = star_query("""SELECT state, city, count(*) AS n_orders,
+  CAST(avg(lead_days) AS DOUBLE) AS avg_lead_days
+  FROM orders_enriched WHERE lead_days IS NOT NULL GROUP BY state, city""")
+
+KPI_LATE_RATE_SQL = star_query("""SELECT state, count(*) AS n_delivered,
+  count(*) FILTER (WHERE delay_days > 0) AS n_late,
+  count(*) FILTER (WHERE delay_days > 0) / count(*) AS late_rate
+  FROM orders_enriched WHERE delay_days IS NOT NULL GROUP BY state""")
+
+LATE_RATE_BY_MONTH_REGION_SQL = star_query("""SELECT purchase_month, region, count(*) AS n_delivered,
+  count(*) FILTER (WHERE delay_days > 0) AS n_late,
+  count(*) FILTER (WHERE delay_days > 0) / count(*) AS late_rate
+  FROM orders_enriched WHERE delay_days IS NOT NULL GROUP BY purchase_month, region""")
+
+_CATEGORY_SCORES = """cat_pairs AS (SELECT DISTINCT order_id, category FROM items_enriched),
+cat_scores AS (SELECT p.category, count(*) AS n_orders, CAST(coalesce(sum(o.review_count), 0) AS BIGINT) AS n_reviews,
+  sum(o.review_sum) / nullif(sum(o.review_count), 0) AS avg_score
+  FROM cat_pairs p LEFT JOIN fact_orders o ON p.order_id = o.order_id GROUP BY p.category)"""
+
+KPI_REVIEW_SCORE_SQL = star_query(f"SELECT * FROM (WITH {_CATEGORY_SCORES} SELECT * FROM cat_scores)")
+
+KPI_FREIGHT_SQL = star_query("""SELECT region, category, count(*) AS n_items,
+  CAST(sum(CAST(freight_value AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_freight,
+  CAST(sum(CAST(freight_value AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_freight
+  FROM items_enriched WHERE freight_value IS NOT NULL GROUP BY region, category""")
+
+KPI_PAYMENT_MIX_SQL = star_query(f"""SELECT *, CAST(total_value AS DOUBLE)
+  / nullif(CAST(sum(total_value) OVER () AS DOUBLE), 0) AS value_share FROM (
+  SELECT payment_type, {as_int('payment_installments')} AS installments, count(*) AS n_payments,
+  CAST(coalesce(sum({money(as_double('payment_value'))}), 0) AS DECIMAL(18,2)) AS total_value
+  FROM (SELECT DISTINCT * FROM s_order_payments) GROUP BY 1, 2)""")
+
+INSTALLMENTS_BY_VALUE_BAND_SQL = star_query(f"""SELECT band, count(*) AS n_payments,
+  CAST(avg(n) AS DOUBLE) AS avg_installments, count(*) FILTER (WHERE n <= 1) / count(*) AS share_single
+  FROM (SELECT n, CASE WHEN v < 0 THEN NULL WHEN v < 50 THEN '0-50' WHEN v < 100 THEN '50-100'
+        WHEN v < 200 THEN '100-200' WHEN v < 500 THEN '200-500' ELSE '500+' END AS band
+        FROM (SELECT {as_double('payment_value')} AS v, {as_int('payment_installments')} AS n
+              FROM (SELECT DISTINCT * FROM s_order_payments) WHERE payment_type = 'credit_card')
+        WHERE v IS NOT NULL AND n IS NOT NULL)
+  WHERE band IS NOT NULL GROUP BY band""")
+
+MOST_DELAYED_REGIONS_SQL = star_query("""SELECT * FROM (SELECT region, count(*) AS n_late,
+  CAST(avg(delay_days) AS DOUBLE) AS avg_delay_days,
+  CAST(row_number() OVER (ORDER BY avg(delay_days) DESC, region) AS INTEGER) AS rank
+  FROM orders_enriched WHERE is_late AND region IS NOT NULL GROUP BY region) WHERE rank <= 5""")
+
+REVENUE_VS_SATISFACTION_SQL = star_query(f"""SELECT * FROM (WITH {_CATEGORY_SCORES},
+  cat_gmv AS (SELECT category, {_GMV} AS gmv FROM items_enriched GROUP BY category),
+  both_ AS (SELECT g.category, g.gmv, s.avg_score FROM cat_gmv g LEFT JOIN cat_scores s ON g.category = s.category),
+  ranked AS (SELECT category, gmv, avg_score,
+    CAST(row_number() OVER (ORDER BY gmv DESC, category) AS INTEGER) AS gmv_rank,
+    CAST(CASE WHEN avg_score IS NOT NULL THEN row_number() OVER (ORDER BY avg_score IS NULL, avg_score, category)
+         END AS INTEGER) AS score_rank FROM both_)
+  SELECT * FROM ranked WHERE gmv_rank <= 10 OR score_rank <= 10)""")
+
+REVIEW_DRIVERS_SQL = star_query("""SELECT * FROM (WITH reviewed AS (
+    SELECT *, review_sum / review_count AS score FROM fact_orders WHERE review_count > 0),
+  long_ AS (SELECT 'freight' AS driver, CAST(items_freight AS DOUBLE) AS value,
+      CAST(least(floor(items_freight / 10), 10) AS INTEGER) AS band, score, review_sum, review_count FROM reviewed
+    UNION ALL SELECT 'lead_days', CAST(lead_days AS DOUBLE), CAST(least(floor(lead_days / 5), 8) AS INTEGER),
+      score, review_sum, review_count FROM reviewed WHERE lead_days IS NOT NULL),
+  bands AS (SELECT driver, band, count(*) AS n_orders, sum(review_sum) / sum(review_count) AS avg_score
+    FROM long_ GROUP BY driver, band),
+  corrs AS (SELECT driver, round(CASE WHEN stddev_samp(value) > 0 AND stddev_samp(score) > 0
+    THEN covar_samp(value, score) / (stddev_samp(value) * stddev_samp(score)) END, 6) AS corr
+    FROM long_ GROUP BY driver)
+  SELECT b.*, c.corr FROM bands b LEFT JOIN corrs c ON b.driver = c.driver)""")
+
+PERFORMANCE_OVER_TIME_SQL = star_query(f"""SELECT * FROM (WITH g AS (
+    SELECT purchase_month, state, city, category, {_GMV} AS gmv, count(DISTINCT order_id) AS n_orders,
+      grouping(purchase_month, state, city, category) AS gid
+    FROM items_enriched
+    GROUP BY GROUPING SETS ((purchase_month, state, city, category), (purchase_month, state), (purchase_month))),
+  l AS (SELECT CASE gid WHEN 0 THEN 'detail' WHEN 3 THEN 'state' ELSE 'all' END AS level, *,
+      year(purchase_month) * 12 + month(purchase_month) AS m FROM g)
+  SELECT a.level, a.purchase_month, a.state, a.city, a.category, a.gmv, a.n_orders, b.gmv AS prev_gmv,
+    CAST(a.gmv - b.gmv AS DECIMAL(18,2)) AS gmv_change
+  FROM l a LEFT JOIN l b ON a.level = b.level AND a.state IS NOT DISTINCT FROM b.state
+    AND a.city IS NOT DISTINCT FROM b.city AND a.category IS NOT DISTINCT FROM b.category AND b.m = a.m - 1)""")
+
+
+def _order_group_sql(items: str, keys: list[str], measures: str) -> str:
+    k = ", ".join(keys)
+    return f"""SELECT * FROM (WITH gi AS ({items}),
+  pairs AS (SELECT order_id, {k}, count(*) AS _items, sum(CAST(price AS DECIMAL(18,2))) AS _gmv,
+      sum(freight_value) AS _freight, count(freight_value) AS _n_freight FROM gi GROUP BY order_id, {k})
+  SELECT {measures} FROM pairs p LEFT JOIN fact_orders o ON p.order_id = o.order_id GROUP BY {k})"""
+
+
+_MEASURES = {
+    "n_orders": "count(*) AS n_orders",
+    "n_items": "CAST(sum(_items) AS BIGINT) AS n_items",
+    "gmv": "CAST(coalesce(sum(_gmv), 0) AS DECIMAL(18,2)) AS gmv",
+    "avg_lead_days": "CAST(avg(o.lead_days) AS DOUBLE) AS avg_lead_days",
+    "late_rate": "count(*) FILTER (WHERE o.delay_days > 0) / nullif(count(o.delay_days), 0) AS late_rate",
+    "avg_score": "sum(o.review_sum) / nullif(sum(o.review_count), 0) AS avg_score",
+    "avg_freight": "sum(_freight) / nullif(sum(_n_freight), 0) AS avg_freight",
+}
+
+
+def _measures(*names: str) -> str:
+    return ", ".join(_MEASURES[n] for n in names)
+
+
+SELLER_SCORECARD_SQL = star_query(_order_group_sql(
+    "SELECT i.*, s.state AS seller_state FROM fact_order_items i LEFT JOIN dim_seller s ON i.seller_id = s.seller_id",
+    ["seller_id", "seller_state"],
+    "seller_id, seller_state, " + _measures("n_orders", "n_items", "gmv", "avg_lead_days", "late_rate",
+                                            "avg_score")))
+
+CATEGORY_SCORECARD_SQL = star_query(_order_group_sql(
+    "SELECT * FROM items_enriched", ["category"],
+    "category, " + _measures("n_orders", "n_items", "gmv", "avg_freight", "late_rate", "avg_score")))
+
+CROSS_STATE_SHIPMENTS_SQL = star_query(_order_group_sql(
+    """SELECT i.*, s.state AS seller_state, c.state AS customer_state FROM fact_order_items i
+       LEFT JOIN dim_seller s ON i.seller_id = s.seller_id LEFT JOIN dim_customer c ON i.customer_id = c.customer_id""",
+    ["seller_state", "customer_state"],
+    "seller_state, customer_state, " + _measures("n_items", "n_orders", "avg_lead_days", "late_rate")))
+
+CUSTOMER_REPEAT_RATE_SQL = star_query("""SELECT * FROM (WITH o AS (
+    SELECT f.order_id, f.purchase_ts, c.customer_unique_id, c.state
+    FROM fact_orders f JOIN dim_customer c ON f.customer_id = c.customer_id),
+  b AS (SELECT customer_unique_id, count(DISTINCT order_id) OVER (PARTITION BY customer_unique_id) AS n, state
+    FROM o QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY purchase_ts DESC, order_id DESC) = 1)
+  SELECT state, count(*) AS n_buyers, count(*) FILTER (WHERE n >= 2) AS n_repeat,
+    count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate FROM b GROUP BY state)""")
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = star_query("""SELECT category, count(*) AS n_items,
+  CAST(sum(CAST(price AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_price,
+  CAST(sum(CAST(freight_value AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_freight,
+  CAST(sum(CAST(freight_value AS DECIMAL(18,2))) AS DOUBLE)
+    / nullif(CAST(sum(CAST(price AS DECIMAL(18,2))) + sum(CAST(freight_value AS DECIMAL(18,2))) AS DOUBLE), 0)
+    AS freight_share
+  FROM items_enriched WHERE price IS NOT NULL AND freight_value IS NOT NULL GROUP BY category""")
+
+TOP_PRODUCTS_BY_GMV_SQL = star_query(f"""SELECT category, CAST(rank AS INTEGER) AS rank, product_id, gmv, n_items
+  FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY gmv DESC, product_id) AS rank
+        FROM (SELECT category, product_id, {_GMV} AS gmv, count(*) AS n_items
+              FROM items_enriched GROUP BY category, product_id)) WHERE rank <= 3""")
+
+SELLER_CONCENTRATION_SQL = star_query(f"""SELECT row_number() OVER w AS rank, seller_id, gmv,
+  CAST(sum(gmv) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS cum_gmv,
+  CAST(sum(gmv) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+    / nullif(CAST(sum(gmv) OVER () AS DOUBLE), 0) AS cum_share
+  FROM (SELECT seller_id, {_GMV} AS gmv FROM fact_order_items GROUP BY seller_id)
+  WINDOW w AS (ORDER BY gmv DESC, seller_id)""")
+
+ORDER_STATUS_FUNNEL_SQL = star_query(f"""SELECT purchase_month, order_status, n_orders,
+  n_orders / sum(n_orders) OVER (PARTITION BY purchase_month) AS share
+  FROM (SELECT CAST(date_trunc('month', purchase_ts) AS DATE) AS purchase_month,
+        lower({trimmed('order_status')}) AS order_status, count(*) AS n_orders FROM kept GROUP BY 1, 2)""")
