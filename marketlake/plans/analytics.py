@@ -21,6 +21,8 @@ from marketlake.plans import delivery
 from marketlake.plans.layout import Layout
 from marketlake.sources import lake
 from marketlake.sources.tables import read_all_raw, read_table
+from marketlake.functions.conform_sql import as_double, as_int, money, strict_time, trimmed
+from marketlake.operators.marts_sql import star_query
 
 ANALYTICS_DATABASE = "analytics"
 
@@ -257,8 +259,6 @@ def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # Each constant states, over the delivered tables registered as views, what
 # the job of the same name returns.  Tests run both and compare.
 
-from marketlake.functions.conform_sql import as_double, as_int, money, trimmed
-from marketlake.operators.marts_sql import star_query
 
 _GMV = "CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))), 0) AS DECIMAL(18,2))"
 
@@ -429,3 +429,17 @@ ORDER_STATUS_FUNNEL_SQL = star_query(f"""SELECT purchase_month, order_status, n_
   n_orders / sum(n_orders) OVER (PARTITION BY purchase_month) AS share
   FROM (SELECT CAST(date_trunc('month', purchase_ts) AS DATE) AS purchase_month,
         lower({trimmed('order_status')}) AS order_status, count(*) AS n_orders FROM kept GROUP BY 1, 2)""")
+
+_KEPT_ROWS = f" WHERE {strict_time('order_purchase_timestamp')} IS NOT NULL"
+
+
+def _stage_counts(stage: str) -> list[str]:
+    return [f"SELECT '{stage}' AS stage, '{c.table}' AS table_name, count(*) AS n_rows FROM s_{c.table}"
+            + (_KEPT_ROWS if c.table == "orders" else "") for c in TABLES]
+
+
+NIGHTLY_REFRESH_SQL = star_query(" UNION ALL ".join(
+    _stage_counts("bronze") + _stage_counts("staging")
+    + [f"SELECT 'mart', '{t}', count(*) FROM {t}"
+       for t in ("dim_customer", "dim_seller", "dim_product", "dim_calendar", "fact_order_items",
+                 "fact_orders")]))

@@ -11,6 +11,8 @@ from marketlake.plans.ingest import delivery_dates
 from marketlake.plans.layout import Layout
 from marketlake.sources import lake
 from marketlake.sources.tables import read_table
+from marketlake.functions.conform_sql import strict_time
+from marketlake.operators.marts_sql import reduced_orders
 
 CURRENT_ORDERS = "orders_current"
 
@@ -55,3 +57,29 @@ def orders_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     layout = Layout.for_source(spark, source_dir)
     return merge_order_deliveries(spark, read_table(spark, source_dir, ORDERS.raw),
                                   layout.state("orders_upsert"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over ``raw_orders`` registered as a view, what the job
+# of the same name returns.  Tests run both and compare.
+
+
+_TIMES = changes.ORDER_VALUES[3:]
+REDUCED_DELIVERIES_SQL = (
+    "SELECT ingestion_date, order_id, customer_id, order_status, "
+    + ", ".join(f"{strict_time(c)} AS {c}" for c in _TIMES)
+    + f" FROM {reduced_orders(ORDERS.raw, ['ingestion_date', 'order_id'])}")
+
+_DIFFERS = " OR ".join(f"{c} IS DISTINCT FROM _p_{c}" for c in changes.ORDER_VALUES)
+_LAGS = ", ".join(f"lag({c}) OVER w AS _p_{c}" for c in changes.ORDER_VALUES)
+
+ORDERS_CHANGE_CAPTURE_SQL = f"""SELECT ingestion_date, order_id,
+  CASE WHEN _n = 1 THEN 'insert' WHEN {_DIFFERS} THEN 'update' ELSE 'same' END AS change_type,
+  _p_order_status AS old_status, order_status AS new_status
+  FROM (SELECT *, {_LAGS}, row_number() OVER w AS _n FROM ({REDUCED_DELIVERIES_SQL})
+        WINDOW w AS (PARTITION BY order_id ORDER BY ingestion_date))"""
+
+ORDERS_INCREMENTAL_UPSERT_SQL = f"""SELECT {", ".join(changes.ORDER_VALUES)},
+  min(ingestion_date) OVER (PARTITION BY order_id) AS first_ingestion_date, ingestion_date AS last_ingestion_date
+  FROM ({REDUCED_DELIVERIES_SQL})
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingestion_date DESC) = 1"""

@@ -24,6 +24,8 @@ from marketlake.plans import delivery
 from marketlake.plans.layout import Layout
 from marketlake.sources import lake
 from marketlake.sources.tables import read_all_raw, read_raw
+from marketlake.functions import conform_sql as csql
+from marketlake.operators.marts_sql import star_query
 
 
 def delivery_dates(raw: DataFrame) -> list[dt.date]:
@@ -209,3 +211,76 @@ def resolve_latest_ingestion_date(spark: SparkSession, source_dir: str, requeste
 
 def staged_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return staging_ops.read_staged(spark, Layout.for_source(spark, source_dir).staging, BY_NAME[table])
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each constant states, over the delivered tables registered as views, what
+# the job of the same name returns.  Tests run both and compare.
+
+
+_PURCHASE = csql.strict_time("order_purchase_timestamp")
+
+
+def _typed_columns(contract: TableContract) -> str:
+    return ", ".join(f"{csql.conform(f.source, f.kind)} AS {f.name}" for f in contract.fields)
+
+
+def bronze_sql(contract: TableContract) -> str:
+    """Every raw row conformed; orders keep rows with a purchase time and gain year and month."""
+    if contract is ORDERS:
+        return (f"SELECT {_typed_columns(contract)}, CAST(year({_PURCHASE}) AS INTEGER) AS year, "
+                f"CAST(month({_PURCHASE}) AS INTEGER) AS month, "
+                f"strftime(ingestion_date, '%Y-%m-%d') AS ingestion_date "
+                f"FROM {contract.raw} WHERE {_PURCHASE} IS NOT NULL")
+    return f"SELECT {_typed_columns(contract)}, ingestion_date FROM {contract.raw}"
+
+
+def staging_sql(contract: TableContract) -> str:
+    """Bronze rows of the latest complete delivery, date stamped (orders: year and month after it)."""
+    if contract is ORDERS:
+        cols = (f"{_typed_columns(contract)}, ingestion_date, CAST(year({_PURCHASE}) AS INTEGER) AS year, "
+                f"CAST(month({_PURCHASE}) AS INTEGER) AS month")
+        return star_query(f"SELECT {cols} FROM s_orders WHERE {_PURCHASE} IS NOT NULL")
+    return star_query(f"SELECT {_typed_columns(contract)}, ingestion_date FROM s_{contract.table}")
+
+
+BRONZE_ORDERS_SQL = bronze_sql(ORDERS)
+BRONZE_ORDER_ITEMS_SQL = bronze_sql(ORDER_ITEMS)
+BRONZE_ORDER_PAYMENTS_SQL = bronze_sql(ORDER_PAYMENTS)
+BRONZE_ORDER_REVIEWS_SQL = bronze_sql(ORDER_REVIEWS)
+BRONZE_CUSTOMERS_SQL = bronze_sql(CUSTOMERS)
+BRONZE_SELLERS_SQL = bronze_sql(SELLERS)
+BRONZE_PRODUCTS_SQL = bronze_sql(PRODUCTS)
+BRONZE_CATEGORY_TRANSLATION_SQL = bronze_sql(CATEGORY_TRANSLATION)
+
+STG_ORDERS_SQL = staging_sql(ORDERS)
+STG_ORDER_ITEMS_SQL = staging_sql(ORDER_ITEMS)
+STG_ORDER_PAYMENTS_SQL = staging_sql(ORDER_PAYMENTS)
+STG_ORDER_REVIEWS_SQL = staging_sql(ORDER_REVIEWS)
+STG_CUSTOMERS_SQL = staging_sql(CUSTOMERS)
+STG_SELLERS_SQL = staging_sql(SELLERS)
+STG_PRODUCTS_SQL = staging_sql(PRODUCTS)
+STG_CATEGORY_TRANSLATION_SQL = staging_sql(CATEGORY_TRANSLATION)
+
+
+def _rows_written(contract: TableContract, where: str = "") -> str:
+    keep = f"{_PURCHASE} IS NOT NULL" if contract is ORDERS else "TRUE"
+    return (f"SELECT '{contract.table}' AS table_name, ingestion_date, "
+            f"count(*) FILTER (WHERE {keep}) AS rows_written FROM {contract.raw} {where} GROUP BY ingestion_date")
+
+
+BRONZE_BACKFILL_RESTART_SQL = " UNION ALL ".join(_rows_written(c) for c in TABLES)
+
+VALIDATE_STG_ORDERS_SQL = star_query(f"""SELECT (SELECT d FROM latest) AS ingestion_date, count(*) AS rows_loaded,
+  CAST(0 AS BIGINT) AS year_nulls, CAST(0 AS BIGINT) AS month_nulls,
+  min({_PURCHASE}) AS min_purchase_ts, max({_PURCHASE}) AS max_purchase_ts
+  FROM s_orders WHERE {_PURCHASE} IS NOT NULL""")
+
+STAGE_DELIVERY_SQL = star_query(" UNION ALL ".join(
+    f"SELECT '{c.table}' AS table_name, (SELECT d FROM latest) AS ingestion_date, "
+    f"count(*) AS rows_loaded FROM s_{c.table}" + (f" WHERE {_PURCHASE} IS NOT NULL" if c is ORDERS else "")
+    for c in TABLES))
+
+RESOLVE_LATEST_INGESTION_DATE_SQL = star_query(
+    f"SELECT CAST(NULL AS DATE) AS requested, d AS resolved_date, {len(TABLES)} AS n_tables, "
+    f"TRUE AS is_complete FROM latest")
