@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from marketlake.contracts import STATE_REGIONS, TABLES
 from marketlake.operators import kpis
 from marketlake.operators import marts as mart_ops
 from marketlake.plans import delivery
+from marketlake.plans.concurrency import run_all
 from marketlake.plans.layout import Layout
 from marketlake.sources import lake
 from marketlake.sources.tables import read_all_raw, read_table
@@ -30,10 +31,11 @@ ANALYTICS_DATABASE = "analytics"
 def load_snapshot(spark: SparkSession, source_dir: str,
                   date: dt.date | str | None = None) -> tuple[dt.date, mart_ops.Snapshot]:
     """Raw rows of delivery ``date`` (default: the latest complete one)."""
-    resolved, _ = delivery.resolve(read_all_raw(spark, source_dir), date)
-    raw = read_all_raw(spark, source_dir, resolved)
+    raw = read_all_raw(spark, source_dir)
+    resolved, _ = delivery.resolve(raw, date)
+    at_date = F.col("ingestion_date") == F.lit(resolved)
     snap = mart_ops.Snapshot(
-        **{c.table: raw[c.raw] for c in TABLES},
+        **{c.table: raw[c.raw].where(at_date) for c in TABLES},
         state_regions=read_table(spark, source_dir, STATE_REGIONS))
     return resolved, snap
 
@@ -77,18 +79,17 @@ def save_star_schema(spark: SparkSession, layout: Layout, date: dt.date,
                      marts: mart_ops.Marts) -> list[tuple[str, dt.date, int]]:
     """Write every mart as a new version, then publish all six at once.
 
-    The facts share their inputs; the kept orders are checkpointed once to the
-    shared folder so the six writes do not recompute them.
+    The six writes are independent jobs and run side by side.
     """
-    from pyspark.sql import Observation
-    rows, versions = [], {}
-    for name, df in marts.tables().items():
-        obs = Observation(f"mart_{name}")
-        versions[name] = lake.write_version(df.observe(obs, F.count(F.lit(1)).alias("n")),
-                                            layout.analytics, name)
-        rows.append((name, date, int(obs.get.get("n", 0))))
-    lake.publish(spark, layout.analytics, versions, database=ANALYTICS_DATABASE)
-    return rows
+    def save(name: str, df: DataFrame):
+        def run():
+            obs = Observation(f"mart_{name}")
+            path = lake.write_version(df.observe(obs, F.count(F.lit(1)).alias("n")), layout.analytics, name)
+            return name, path, int(obs.get.get("n", 0))
+        return run
+    saved = run_all(save(n, df) for n, df in marts.tables().items())
+    lake.publish(spark, layout.analytics, {n: p for n, p, _ in saved}, database=ANALYTICS_DATABASE)
+    return [(n, date, rows) for n, _, rows in saved]
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,11 +124,13 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = Layout.for_source(spark, source_dir)
     raw = read_all_raw(spark, source_dir)
     date, _ = delivery.resolve(raw)
-    rows = []
-    for contract in TABLES:
-        ingest.ensure_bronze(spark, source_dir, layout, contract, date)
-        n = ingest.bronze_ops.read_bronze(spark, layout.bronze, contract, date).count()
-        rows.append(("bronze", contract.table, n))
+    def bronze(contract):
+        def run():
+            ingest.ensure_bronze(spark, source_dir, layout, contract, date)
+            return ("bronze", contract.table,
+                    ingest.bronze_ops.read_bronze(spark, layout.bronze, contract, date).count())
+        return run
+    rows = run_all(bronze(c) for c in TABLES)
     _, versions = ingest.stage_tables(spark, source_dir, TABLES, date)
     rows += [("staging", v.table, v.rows_loaded) for v in versions]
     star = build_star_schema(spark, source_dir).collect()

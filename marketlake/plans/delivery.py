@@ -3,13 +3,15 @@
 A delivery is complete at date D when every one of the eight data tables has
 rows at D.  Partial deliveries (restatements of a few tables) are never chosen
 by default, even when later.  Presence is one small aggregate over the
-``ingestion_date`` column of each table; on a date-partitioned lake it is
-answered from the partition listing.
+``ingestion_date`` column of each table (column-pruned, so only that column
+is read); the answer is kept per set of input files, so the jobs of one run
+share it.  At most one row per delivery date reaches the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,44 @@ def tables_per_date(raw: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count_distinct("table_name").cast("int").alias("n_tables")))
 
 
+# (input fingerprint) -> {date: set of tables with rows}.  Landed deliveries
+# are immutable and every write creates new file names, so the answer only
+# changes when the plan or the set of input files does; the fingerprint is
+# each table's plan hash and the names of the files it reads.  The names come
+# from the listing Spark makes to plan the scan anyway.
+_PRESENCE_CACHE: dict[tuple, dict[dt.date, frozenset[str]]] = {}
+_CACHE_LOCK = threading.Lock()
+
+
+def _fingerprint(raw: dict[str, DataFrame]) -> tuple | None:
+    parts = []
+    for name in sorted(raw):
+        files = raw[name].inputFiles()
+        if not files:
+            return None
+        parts.append((name, raw[name].semanticHash(), tuple(sorted(files))))
+    return tuple(parts)
+
+
+def presence_map(raw: dict[str, DataFrame]) -> dict[dt.date, frozenset[str]]:
+    """Date -> tables with rows at it; one aggregate per distinct input, then memoized."""
+    key = _fingerprint(raw)
+    with _CACHE_LOCK:
+        if key is not None and key in _PRESENCE_CACHE:
+            return _PRESENCE_CACHE[key]
+    rows = (presence(raw).groupBy("ingestion_date")
+            .agg(F.collect_set("table_name").alias("tables")).collect())
+    result = {r["ingestion_date"]: frozenset(r["tables"]) for r in rows if r["ingestion_date"]}
+    if key is not None:
+        with _CACHE_LOCK:
+            _PRESENCE_CACHE[key] = result
+    return result
+
+
+def tables_at(raw: dict[str, DataFrame], date: dt.date) -> frozenset[str]:
+    return presence_map(raw).get(date, frozenset())
+
+
 def parse_date(value: dt.date | str | None) -> dt.date | None:
     """Validate a caller's date: a date, an ISO ``yyyy-MM-dd`` text, or None."""
     if value is None or isinstance(value, dt.date):
@@ -44,15 +84,13 @@ def parse_date(value: dt.date | str | None) -> dt.date | None:
 def resolve(raw: dict[str, DataFrame], requested: dt.date | str | None = None) -> tuple[dt.date, int]:
     """(resolved date, number of tables with rows at it); fails when none qualifies."""
     wanted = parse_date(requested)
-    counts = tables_per_date(raw)
+    present = presence_map(raw)
     if wanted is not None:
-        row = counts.where(F.col("ingestion_date") == F.lit(wanted)).first()
-        return wanted, int(row["n_tables"]) if row else 0
-    row = (counts.where(F.col("n_tables") == len(TABLES))
-           .agg(F.max("ingestion_date").alias("d")).first())
-    if row is None or row["d"] is None:
+        return wanted, len(present.get(wanted, ()))
+    complete = [d for d, tables in present.items() if len(tables) == len(TABLES)]
+    if not complete:
         raise LookupError("no complete delivery: no date has rows in all eight tables")
-    return row["d"], len(TABLES)
+    return max(complete), len(TABLES)
 
 
 def resolution_report(spark: SparkSession, raw: dict[str, DataFrame],

@@ -21,6 +21,7 @@ from marketlake.contracts import (BY_NAME, CATEGORY_TRANSLATION, CUSTOMERS, ORDE
 from marketlake.operators import bronze as bronze_ops
 from marketlake.operators import staging as staging_ops
 from marketlake.plans import delivery
+from marketlake.plans.concurrency import run_all
 from marketlake.plans.layout import Layout
 from marketlake.sources import lake
 from marketlake.sources.tables import read_all_raw, read_raw
@@ -37,14 +38,14 @@ def run_bronze(spark: SparkSession, source_dir: str, contract: TableContract, la
                dates: list[dt.date] | None = None, resume: bool = True) -> list[bronze_ops.BronzeResult]:
     """Bronze for each delivery date of one table; finished dates are skipped when resuming."""
     raw = read_raw(spark, source_dir, contract)
-    results = []
-    for date in (dates if dates is not None else delivery_dates(raw)):
-        root = f"{layout.bronze}/{contract.bronze}"
-        if resume and lake.snapshot_done(spark, root, date):
-            continue
+    root = f"{layout.bronze}/{contract.bronze}"
+    todo = [d for d in (dates if dates is not None else delivery_dates(raw))
+            if not (resume and lake.snapshot_done(spark, root, d))]
+
+    def write(date: dt.date):
         day = raw.where(F.col("ingestion_date") == F.lit(date))
-        results.append(bronze_ops.write_bronze(day, contract, date, layout.bronze))
-    return results
+        return lambda: bronze_ops.write_bronze(day, contract, date, layout.bronze)
+    return run_all(write(d) for d in todo)
 
 
 def _bronze_job(spark: SparkSession, source_dir: str, contract: TableContract) -> DataFrame:
@@ -112,8 +113,7 @@ def bronze_backfill_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = Layout.for_source(spark, source_dir)
     raw = read_all_raw(spark, source_dir)
     present = delivery.presence(raw)
-    for contract in TABLES:
-        run_bronze(spark, source_dir, contract, layout, resume=True)
+    run_all(lambda c=c: run_bronze(spark, source_dir, c, layout, resume=True) for c in TABLES)
     counts = None
     for contract in TABLES:
         part = bronze_counts(spark, layout, contract)
@@ -127,8 +127,8 @@ def bronze_backfill_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ensure_bronze(spark: SparkSession, source_dir: str, layout: Layout,
                   contract: TableContract, date: dt.date) -> None:
-    """Write bronze for ``date`` unless it is finished already."""
-    if read_raw(spark, source_dir, contract, date).limit(1).count():
+    """Write bronze for ``date`` unless it is finished already or has no raw rows."""
+    if contract.table in delivery.tables_at(read_all_raw(spark, source_dir), date):
         run_bronze(spark, source_dir, contract, layout, [date], resume=True)
 
 
@@ -137,10 +137,15 @@ def stage_tables(spark: SparkSession, source_dir: str, tables: tuple[TableContra
     """Load ``tables`` from one resolved delivery and publish them together."""
     layout = Layout.for_source(spark, source_dir)
     date, _ = delivery.resolve(read_all_raw(spark, source_dir), requested)
-    for contract in tables:
-        ensure_bronze(spark, source_dir, layout, contract, date)
-    versions = [staging_ops.write_staging_version(spark, layout.bronze, layout.staging, c, date)
-                for c in tables]
+    present = delivery.tables_at(read_all_raw(spark, source_dir), date)
+
+    def load(contract: TableContract):
+        def run():
+            if contract.table in present:
+                run_bronze(spark, source_dir, contract, layout, [date], resume=True)
+            return staging_ops.write_staging_version(spark, layout.bronze, layout.staging, contract, date)
+        return run
+    versions = run_all(load(c) for c in tables)
     lake.publish(spark, layout.staging, {v.table: v.path for v in versions},
                  database=staging_ops.STAGING_DATABASE)
     return date, versions

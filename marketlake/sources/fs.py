@@ -22,6 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def status(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(size, modification time) of a file, or None when it is absent."""
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return None
+    st = fs.getFileStatus(p)
+    return int(st.getLen()), int(st.getModificationTime())
+
+
 def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
     fs, p = _jvm_path(spark, path)
