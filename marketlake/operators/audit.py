@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from marketlake.contracts import ORDERS, TableContract
 from marketlake.functions.paths import ingestion_date, relative_path
 from marketlake.operators.inventory import arrow_fs
+from marketlake.session import ship_package
 
 GOOD, BAD, FAILED = "good", "bad", "failed"
 
@@ -71,7 +72,10 @@ def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_footers(files: DataFrame) -> DataFrame:
     """Add ``schema_text`` (NULL when unreadable) to a listing, reading footers on executors."""
     schema = T.StructType(files.schema.fields + [T.StructField("schema_text", T.StringType())])
-    return files.mapInPandas(_footers, schema)
+    ship_package(files.sparkSession)
+    # Spread files over the shuffle partitions so footer reads run in parallel
+    # however the listing was partitioned.
+    return files.repartition("path").mapInPandas(_footers, schema)
 
 
 def classify(files: DataFrame, expected: str | int | None = None) -> DataFrame:
@@ -132,4 +136,5 @@ def _moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def apply_quarantine(plan: DataFrame) -> DataFrame:
     """Move every planned file on the executors; ``moved`` reports where each now is."""
     schema = T.StructType(plan.schema.fields + [T.StructField("moved", T.BooleanType())])
+    ship_package(plan.sparkSession)
     return plan.mapInPandas(_moves, schema)

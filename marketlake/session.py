@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import tempfile
+import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (one entry per order) lives in RocksDB on local disk and
+    # in the checkpoint, not on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -62,3 +69,41 @@ def lake_root(spark: SparkSession, source_dir: str, name: str = "lake") -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/marketlake/{digest}/{name}"
+
+
+_SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def _package_zip() -> tuple[bytes, str]:
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in sorted(os.walk(root)):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    data = buf.getvalue()
+    return data, hashlib.sha1(data).hexdigest()[:16]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Jobs that run Python inside tasks (file listing, footer reads, moves) call
+    it first.  The package is zipped, written to the shared folder and added
+    to the context once.
+    """
+    from marketlake.sources import fs
+    sc = spark.sparkContext
+    with _SHIP_LOCK:
+        key = sc.applicationId
+        if key in _SHIPPED:
+            return
+        data, digest = _package_zip()
+        path = f"{shared_dir(spark)}/marketlake/py/marketlake-{digest}.zip"
+        if not fs.exists(spark, path):
+            fs.write_bytes(spark, path, data)
+        sc.addPyFile(path)
+        _SHIPPED.add(key)

@@ -74,6 +74,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise RuntimeError(f"could not publish {path}: it exists already")
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write (or replace) a small binary file."""
+    fs, p = _jvm_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _jvm_path(spark, src)
     _, d = _jvm_path(spark, dst)
