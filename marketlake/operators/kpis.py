@@ -303,3 +303,22 @@ def cross_state_shipments(m: Marts) -> DataFrame:
     return (_order_groups(items, m, ["seller_state", "customer_state"])
             .groupBy("seller_state", "customer_state").agg(*_order_measures())
             .select("seller_state", "customer_state", "n_items", "n_orders", "avg_lead_days", "late_rate"))
+
+
+def payment_reconciliation(m: Marts) -> DataFrame:
+    """Per purchase month: orders whose payments equal items plus freight, to the cent.
+
+    An order is ``matched`` when its payments sum to its item price plus
+    freight, ``mismatched`` when they differ, and ``unpaid`` when it has no
+    payment row.  Totals show how much the two sides differ.
+    """
+    billed = (F.col("items_price") + F.col("items_freight")).cast(MONEY)
+    paid = F.col("payment_value")
+    return (m.fact_orders.groupBy("purchase_month").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_if(paid.isNotNull() & (paid == billed)).alias("n_matched"),
+        F.count_if(paid.isNotNull() & (paid != billed)).alias("n_mismatched"),
+        F.count_if(paid.isNull()).alias("n_unpaid"),
+        F.sum(billed).cast(MONEY).alias("billed"),
+        F.coalesce(F.sum(paid), F.lit(0).cast(MONEY)).cast(MONEY).alias("paid"))
+        .withColumn("match_rate", _ratio(F.col("n_matched"), F.col("n_orders"))))

@@ -224,6 +224,11 @@ def cross_state_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.cross_state_shipments(load_marts(spark, source_dir))
 
 
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments do or do not add up to items plus freight, by purchase month."""
+    return kpis.payment_reconciliation(load_marts(spark, source_dir))
+
+
 # ---------------------------------------------------- sketches and models
 
 def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,3 +451,15 @@ NIGHTLY_REFRESH_SQL = star_query(" UNION ALL ".join(
     + [f"SELECT 'mart', '{t}', count(*) FROM {t}"
        for t in ("dim_customer", "dim_seller", "dim_product", "dim_calendar", "fact_order_items",
                  "fact_orders")]))
+
+PAYMENT_RECONCILIATION_SQL = star_query("""SELECT purchase_month, count(*) AS n_orders,
+  count(*) FILTER (WHERE payment_value IS NOT NULL AND payment_value = CAST(items_price + items_freight AS DECIMAL(18,2)))
+    AS n_matched,
+  count(*) FILTER (WHERE payment_value IS NOT NULL AND payment_value <> CAST(items_price + items_freight AS DECIMAL(18,2)))
+    AS n_mismatched,
+  count(*) FILTER (WHERE payment_value IS NULL) AS n_unpaid,
+  CAST(sum(CAST(items_price + items_freight AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS billed,
+  CAST(coalesce(sum(payment_value), 0) AS DECIMAL(18,2)) AS paid,
+  count(*) FILTER (WHERE payment_value IS NOT NULL AND payment_value = CAST(items_price + items_freight AS DECIMAL(18,2)))
+    / count(*) AS match_rate
+  FROM fact_orders GROUP BY purchase_month""")

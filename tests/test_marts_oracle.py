@@ -14,7 +14,7 @@ NAMES = [
     "revenue_vs_satisfaction", "review_drivers", "performance_over_time", "seller_scorecard",
     "category_scorecard", "cross_state_shipments", "customer_repeat_rate",
     "freight_share_by_category", "late_rate_by_month_region", "top_products_by_gmv",
-    "seller_concentration", "order_status_funnel",
+    "seller_concentration", "order_status_funnel", "payment_reconciliation",
 ]
 
 
