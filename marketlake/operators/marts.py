@@ -4,9 +4,9 @@ Inputs are the raw text rows of one delivery (``Snapshot``); every rule that
 picks among repeated rows compares raw text, so the marts are computed from
 raw rows and conformed here.
 
-Duplicates are resolved with ``max(struct(...))`` per key: a hash aggregate
-with map-side partial aggregation, so a key holding a large share of the rows
-is combined inside each map task instead of landing whole in one reducer.
+Duplicates are resolved with ``max(struct(...))`` per key: an aggregate with
+map-side partial aggregation, so a key holding a large share of the rows is
+combined inside each map task instead of landing whole in one reducer.
 Items, payments and reviews are each reduced to one row per order before they
 meet the orders, so no total is ever multiplied by a join.  Dimension lookups
 are left joins; Spark broadcasts a side only when its measured size is under
@@ -17,6 +17,7 @@ splitting skewed keys.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -235,14 +236,52 @@ def dim_calendar(kept: DataFrame) -> DataFrame:
         F.trunc("date", "month").alias("month_start"))
 
 
-def build_marts(snap: Snapshot) -> Marts:
-    kept = kept_orders(snap)
-    items = fact_order_items(snap, kept)
-    return Marts(
-        dim_customer=dim_customer(snap),
-        dim_seller=dim_seller(snap),
-        dim_product=dim_product(snap),
-        dim_calendar=dim_calendar(kept),
-        fact_order_items=items,
-        fact_orders=fact_orders(snap, kept, items),
-    )
+class SnapshotMarts:
+    """The star schema of a snapshot, each table planned on first use.
+
+    Building a DataFrame costs plan analysis on the driver; a measure that
+    reads two of the six tables only pays for those.  Shared inputs (kept
+    orders, item facts) are planned once and reused by the facts built on them.
+    """
+
+    def __init__(self, snap: Snapshot):
+        self.snapshot = snap
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return kept_orders(self.snapshot)
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return fact_order_items(self.snapshot, self.kept)
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return fact_orders(self.snapshot, self.kept, self.fact_order_items)
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return dim_customer(self.snapshot)
+
+    @cached_property
+    def dim_seller(self) -> DataFrame:
+        return dim_seller(self.snapshot)
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return dim_product(self.snapshot)
+
+    @cached_property
+    def dim_calendar(self) -> DataFrame:
+        return dim_calendar(self.kept)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in MART_NAMES}
+
+
+MART_NAMES = ("dim_customer", "dim_seller", "dim_product", "dim_calendar", "fact_order_items",
+              "fact_orders")
+
+
+def build_marts(snap: Snapshot) -> SnapshotMarts:
+    return SnapshotMarts(snap)
