@@ -78,6 +78,35 @@ def read_snapshots(spark: SparkSession, table_root: str, file_schema: T.StructTy
     return spark.read.schema(schema).option("basePath", table_root).parquet(table_root)
 
 
+def finished_dates(spark: SparkSession, table_root: str) -> list[dt.date]:
+    """Dates of a table whose folder carries the success marker, oldest first."""
+    dates = []
+    for name in fs.list_names(spark, table_root, dirs_only=True):
+        if name.startswith("ingestion_date="):
+            try:
+                date = dt.date.fromisoformat(name.split("=", 1)[1])
+            except ValueError:
+                continue
+            if fs.exists(spark, f"{table_root}/{name}/{SUCCESS}"):
+                dates.append(date)
+    return sorted(dates)
+
+
+def latest_snapshot(spark: SparkSession, table_root: str, date: dt.date | str | None = None) -> dt.date:
+    """The caller's date if given (validated), else the newest finished date of the table."""
+    if date is not None:
+        return dt.date.fromisoformat(_iso(date))
+    dates = finished_dates(spark, table_root)
+    if not dates:
+        raise LookupError(f"no finished snapshot under {table_root}")
+    return dates[-1]
+
+
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of individual Parquet files: physical columns only, no partition values."""
+    return spark.read.parquet(*paths)
+
+
 # ---------------------------------------------------------------- versions
 
 def new_version(area_root: str, table: str) -> str:
