@@ -29,13 +29,13 @@ def _quote(name: str) -> str:
 def _stack(df: DataFrame, keep: list[str], entries: list[tuple[str, list[str]]],
            names: list[str]) -> DataFrame:
     """Unpivot: one output row per entry (label, value columns...)."""
-    width = len(names)
+    if any(len(cols) != len(names) - 1 for _, cols in entries):
+        raise ValueError("every entry needs one value column per output name after the label")
     parts = []
     for label, cols in entries:
         parts.append("'" + label.replace("'", "\\'") + "'")
         parts += [_quote(c) for c in cols]
     expr = f"stack({len(entries)}, {', '.join(parts)}) as ({', '.join(names)})"
-    assert all(len(cols) == width - 1 for _, cols in entries)
     return df.select(*keep, F.expr(expr))
 
 
@@ -62,15 +62,21 @@ def drop_accounting(raw_orders: DataFrame) -> DataFrame:
 
 
 def timestamp_range(raw: DataFrame, contract: TableContract) -> DataFrame:
-    """Per time column and delivery: conformed extremes, NULL and unparseable counts."""
+    """Per time column and delivery: conformed extremes, NULL and unparseable counts.
+
+    Each value is conformed once in a projection; the aggregate then reads the
+    typed value and the raw text side by side.
+    """
     fields = [f for f in contract.fields if f.kind.endswith("_time")]
+    typed = raw.select("ingestion_date", *[c for i, f in enumerate(fields) for c in (
+        F.col(f.source).alias(f"_s{i}"), conform(F.col(f.source), f.kind).alias(f"_t{i}"))])
     aggs = []
-    for i, f in enumerate(fields):
-        typed = conform(F.col(f.source), f.kind)
-        aggs += [F.min(typed).alias(f"_lo{i}"), F.max(typed).alias(f"_hi{i}"),
-                 F.count_if(F.col(f.source).isNull()).alias(f"_n{i}"),
-                 F.count_if(rejected(f.source, f.kind)).alias(f"_u{i}")]
-    wide = raw.groupBy("ingestion_date").agg(*aggs)
+    for i, _ in enumerate(fields):
+        text, value = F.col(f"_s{i}"), F.col(f"_t{i}")
+        aggs += [F.min(value).alias(f"_lo{i}"), F.max(value).alias(f"_hi{i}"),
+                 F.count_if(text.isNull()).alias(f"_n{i}"),
+                 F.count_if(text.isNotNull() & value.isNull()).alias(f"_u{i}")]
+    wide = typed.groupBy("ingestion_date").agg(*aggs)
     long = _stack(wide, ["ingestion_date"],
                   [(f.source, [f"_lo{i}", f"_hi{i}", f"_n{i}", f"_u{i}"]) for i, f in enumerate(fields)],
                   ["column_name", "min_ts", "max_ts", "n_null", "n_unparsed"])
@@ -81,12 +87,14 @@ def timestamp_range(raw: DataFrame, contract: TableContract) -> DataFrame:
 def conformance_rejects(raw: DataFrame, contract: TableContract) -> DataFrame:
     """Per typed column: non-null values, those that do not conform, and the smallest of them."""
     fields = contract.typed_fields
+    flagged = raw.select(*[c for i, f in enumerate(fields) for c in (
+        F.col(f.source).alias(f"_s{i}"), rejected(f.source, f.kind).alias(f"_b{i}"))])
     aggs = []
-    for i, f in enumerate(fields):
-        bad = rejected(f.source, f.kind)
-        aggs += [F.count(F.col(f.source)).alias(f"_v{i}"), F.count_if(bad).alias(f"_r{i}"),
-                 F.min(F.when(bad, F.col(f.source))).alias(f"_m{i}")]
-    wide = raw.agg(*aggs)
+    for i, _ in enumerate(fields):
+        text, bad = F.col(f"_s{i}"), F.col(f"_b{i}")
+        aggs += [F.count(text).alias(f"_v{i}"), F.count_if(bad).alias(f"_r{i}"),
+                 F.min(F.when(bad, text)).alias(f"_m{i}")]
+    wide = flagged.agg(*aggs)
     long = _stack(wide, [], [(f.source, [f"_v{i}", f"_r{i}", f"_m{i}"]) for i, f in enumerate(fields)],
                   ["column_name", "n_values", "n_rejected", "min_rejected"])
     kinds = F.create_map(*[x for f in fields for x in (F.lit(f.source), F.lit(f.kind))])
