@@ -322,3 +322,32 @@ def payment_reconciliation(m: Marts) -> DataFrame:
         F.sum(billed).cast(MONEY).alias("billed"),
         F.coalesce(F.sum(paid), F.lit(0).cast(MONEY)).cast(MONEY).alias("paid"))
         .withColumn("match_rate", _ratio(F.col("n_matched"), F.col("n_orders"))))
+
+
+def delivery_stage_times(kept: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Where delivery time goes, per customer state, in hours.
+
+    Over kept orders with all four times (purchase, approval, hand-off to the
+    carrier, delivery): mean approval wait, seller handling (approval to
+    carrier), carrier transit (carrier to customer) and the total, plus how
+    many orders have a stage that runs backwards in time.
+    """
+    def hours(start: str, end: str) -> Column:
+        return F.expr(f"timestampdiff(SECOND, {start}, {end})") / 3600.0
+    timed = kept.where(F.col("purchase_ts").isNotNull() & F.col("approved_ts").isNotNull()
+                       & F.col("carrier_ts").isNotNull() & F.col("delivered_ts").isNotNull())
+    stages = timed.select(
+        "customer_id",
+        hours("purchase_ts", "approved_ts").alias("_approval"),
+        hours("approved_ts", "carrier_ts").alias("_handling"),
+        hours("carrier_ts", "delivered_ts").alias("_transit"),
+        hours("purchase_ts", "delivered_ts").alias("_total"))
+    with_state = stages.join(dim_customer.select("customer_id", "state"), "customer_id", "left")
+    backwards = (F.col("_approval") < 0) | (F.col("_handling") < 0) | (F.col("_transit") < 0)
+    return with_state.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.avg("_approval").alias("avg_approval_hours"),
+        F.avg("_handling").alias("avg_handling_hours"),
+        F.avg("_transit").alias("avg_transit_hours"),
+        F.avg("_total").alias("avg_total_hours"),
+        F.count_if(backwards).alias("n_out_of_order"))

@@ -41,32 +41,39 @@ def load_snapshot(spark: SparkSession, source_dir: str,
 
 
 def load_marts(spark: SparkSession, source_dir: str) -> mart_ops.Marts:
+    """The star schema of the latest complete delivery, each table planned when first used."""
     return mart_ops.build_marts(load_snapshot(spark, source_dir)[1])
 
 
 # ------------------------------------------------------------- star schema
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: one row per customer id, normalized city, the state's region."""
     return mart_ops.dim_customer(load_snapshot(spark, source_dir)[1])
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller dimension: one row per seller id, normalized city, the state's region."""
     return mart_ops.dim_seller(load_snapshot(spark, source_dir)[1])
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: reporting category (English name, else raw, else unknown) and measures."""
     return mart_ops.dim_product(load_snapshot(spark, source_dir)[1])
 
 
 def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension: every day from the first to the last purchase date of kept orders."""
     return mart_ops.dim_calendar(mart_ops.kept_orders(load_snapshot(spark, source_dir)[1]))
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item-grain fact: one row per item line of a kept order."""
     return mart_ops.fact_order_items(load_snapshot(spark, source_dir)[1])
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-grain fact: one row per kept order with item, payment and review totals."""
     return mart_ops.fact_orders(load_snapshot(spark, source_dir)[1])
 
 
@@ -149,81 +156,106 @@ def kpi_gmv_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean delivery lead days by customer state and city, each delivered order once."""
     return kpis.kpi_lead_time(load_marts(spark, source_dir))
 
 
 def kpi_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of delivered orders that arrived after the estimated date, by customer state."""
     return kpis.kpi_late_rate(load_marts(spark, source_dir))
 
 
 def kpi_review_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score by category, each order counted once per category it holds."""
     return kpis.kpi_review_score(load_marts(spark, source_dir))
 
 
 def kpi_freight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean item freight by customer region and product category, exact totals to the cent."""
     return kpis.kpi_freight(load_marts(spark, source_dir))
 
 
 def kpi_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, value and share of all value by payment type and installments."""
     return kpis.payment_mix(load_snapshot(spark, source_dir)[1].order_payments)
 
 
 def installments_by_value_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean card installments and share of single payments by payment value band."""
     return kpis.installments_by_value_band(load_snapshot(spark, source_dir)[1].order_payments)
 
 
 def most_delayed_regions(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k regions whose late orders are the most late on average."""
     return kpis.most_delayed_regions(load_marts(spark, source_dir), k)
 
 
 def revenue_vs_satisfaction(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Categories in the top k by GMV or in the bottom k by mean review score."""
     return kpis.revenue_vs_satisfaction(load_marts(spark, source_dir), k)
 
 
 def review_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score per freight and lead-time band, and each driver's correlation with it."""
     return kpis.review_drivers(load_marts(spark, source_dir))
 
 
 def performance_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly GMV and orders by state, city and category with subtotals and the previous month."""
     return kpis.performance_over_time(load_marts(spark, source_dir))
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: orders, items, GMV, lead time, late rate and review score."""
     return kpis.seller_scorecard(load_marts(spark, source_dir))
 
 
 def category_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category: orders, items, GMV, freight, late rate and review score."""
     return kpis.category_scorecard(load_marts(spark, source_dir))
 
 
 def customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of buyers with two or more kept orders, by the state of their latest order."""
     return kpis.customer_repeat_rate(load_marts(spark, source_dir))
 
 
 def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight as a share of what buyers pay for items, per category."""
     return kpis.freight_share_by_category(load_marts(spark, source_dir))
 
 
 def late_rate_by_month_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery rate by purchase month and customer region."""
     return kpis.late_rate_by_month_region(load_marts(spark, source_dir))
 
 
 def top_products_by_gmv(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """The k products with the highest GMV in each category."""
     return kpis.top_products_by_gmv(load_marts(spark, source_dir), k)
 
 
 def seller_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All sellers ranked by GMV with cumulative GMV and share of the total."""
     return kpis.seller_concentration(load_marts(spark, source_dir))
 
 
 def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept orders by purchase month and normalized status, with each status's share."""
     return kpis.order_status_funnel(mart_ops.kept_orders(load_snapshot(spark, source_dir)[1]))
 
 
 def cross_state_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller-state to customer-state flows: items, orders, lead time and late rate."""
     return kpis.cross_state_shipments(load_marts(spark, source_dir))
 
 
+def delivery_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours spent in approval, seller handling and carrier transit, by customer state."""
+    m = load_marts(spark, source_dir)
+    return kpis.delivery_stage_times(m.kept, m.dim_customer)
+
+
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose payments do or do not add up to items plus freight, by purchase month."""
     return kpis.payment_reconciliation(load_marts(spark, source_dir))
@@ -238,6 +270,7 @@ def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile of lead days per state, from quantile summaries."""
     from marketlake.operators import approx
     return approx.approx_lead_time_quantiles(load_marts(spark, source_dir))
 
@@ -463,3 +496,15 @@ PAYMENT_RECONCILIATION_SQL = star_query("""SELECT purchase_month, count(*) AS n_
   count(*) FILTER (WHERE payment_value IS NOT NULL AND payment_value = CAST(items_price + items_freight AS DECIMAL(18,2)))
     / count(*) AS match_rate
   FROM fact_orders GROUP BY purchase_month""")
+
+DELIVERY_STAGE_TIMES_SQL = star_query("""SELECT c.state, count(*) AS n_orders,
+  avg(date_diff('second', k.purchase_ts, k.approved_ts) / 3600.0) AS avg_approval_hours,
+  avg(date_diff('second', k.approved_ts, k.carrier_ts) / 3600.0) AS avg_handling_hours,
+  avg(date_diff('second', k.carrier_ts, k.delivered_ts) / 3600.0) AS avg_transit_hours,
+  avg(date_diff('second', k.purchase_ts, k.delivered_ts) / 3600.0) AS avg_total_hours,
+  count(*) FILTER (WHERE k.approved_ts < k.purchase_ts OR k.carrier_ts < k.approved_ts
+                   OR k.delivered_ts < k.carrier_ts) AS n_out_of_order
+  FROM kept k LEFT JOIN dim_customer c ON k.customer_id = c.customer_id
+  WHERE k.purchase_ts IS NOT NULL AND k.approved_ts IS NOT NULL AND k.carrier_ts IS NOT NULL
+    AND k.delivered_ts IS NOT NULL
+  GROUP BY c.state""")

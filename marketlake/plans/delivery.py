@@ -29,6 +29,7 @@ def presence(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def tables_per_date(raw: dict[str, DataFrame]) -> DataFrame:
+    """(ingestion_date, n_tables): how many of the eight tables have rows at each date."""
     return (presence(raw).groupBy("ingestion_date")
             .agg(F.count_distinct("table_name").cast("int").alias("n_tables")))
 
@@ -68,6 +69,7 @@ def presence_map(raw: dict[str, DataFrame]) -> dict[dt.date, frozenset[str]]:
 
 
 def tables_at(raw: dict[str, DataFrame], date: dt.date) -> frozenset[str]:
+    """Names of the tables with rows at ``date``."""
     return presence_map(raw).get(date, frozenset())
 
 
@@ -95,6 +97,7 @@ def resolve(raw: dict[str, DataFrame], requested: dt.date | str | None = None) -
 
 def resolution_report(spark: SparkSession, raw: dict[str, DataFrame],
                       requested: dt.date | str | None = None) -> DataFrame:
+    """One row: the requested date, the resolved one, its table count and completeness."""
     wanted = parse_date(requested)
     resolved, n_tables = resolve(raw, wanted)
     schema = T.StructType([

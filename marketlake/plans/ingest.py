@@ -72,6 +72,7 @@ def bronze_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order payments typed (sequence and installments as int, value as double), one folder per delivery."""
     return _bronze_job(spark, source_dir, ORDER_PAYMENTS)
 
 
@@ -81,10 +82,12 @@ def bronze_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers typed; the zip prefix becomes an int and loses its leading zeros."""
     return _bronze_job(spark, source_dir, CUSTOMERS)
 
 
 def bronze_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers typed; the zip prefix becomes an int."""
     return _bronze_job(spark, source_dir, SELLERS)
 
 
@@ -94,6 +97,7 @@ def bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category translations carried into Parquet under their bronze table name, text unchanged."""
     return _bronze_job(spark, source_dir, CATEGORY_TRANSLATION)
 
 
@@ -163,30 +167,37 @@ def stg_orders(spark: SparkSession, source_dir: str, requested=None) -> DataFram
 
 
 def stg_order_items(spark: SparkSession, source_dir: str, requested=None) -> DataFrame:
+    """Replace stg.order_items with the bronze items of the resolved delivery."""
     return _stage_job(spark, source_dir, ORDER_ITEMS, requested)
 
 
 def stg_order_payments(spark: SparkSession, source_dir: str, requested=None) -> DataFrame:
+    """Replace stg.order_payments with the bronze payments of the resolved delivery."""
     return _stage_job(spark, source_dir, ORDER_PAYMENTS, requested)
 
 
 def stg_order_reviews(spark: SparkSession, source_dir: str, requested=None) -> DataFrame:
+    """Replace stg.order_reviews with the bronze reviews of the resolved delivery."""
     return _stage_job(spark, source_dir, ORDER_REVIEWS, requested)
 
 
 def stg_customers(spark: SparkSession, source_dir: str, requested=None) -> DataFrame:
+    """Replace stg.customers with the bronze customers of the resolved delivery."""
     return _stage_job(spark, source_dir, CUSTOMERS, requested)
 
 
 def stg_sellers(spark: SparkSession, source_dir: str, requested=None) -> DataFrame:
+    """Replace stg.sellers with the bronze sellers of the resolved delivery."""
     return _stage_job(spark, source_dir, SELLERS, requested)
 
 
 def stg_products(spark: SparkSession, source_dir: str, requested=None) -> DataFrame:
+    """Replace stg.products with the bronze products of the resolved delivery."""
     return _stage_job(spark, source_dir, PRODUCTS, requested)
 
 
 def stg_category_translation(spark: SparkSession, source_dir: str, requested=None) -> DataFrame:
+    """Replace stg.category_translation with the bronze translations of the resolved delivery."""
     return _stage_job(spark, source_dir, CATEGORY_TRANSLATION, requested)
 
 
@@ -215,6 +226,7 @@ def resolve_latest_ingestion_date(spark: SparkSession, source_dir: str, requeste
 
 
 def staged_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The published version of a staging table."""
     return staging_ops.read_staged(spark, Layout.for_source(spark, source_dir).staging, BY_NAME[table])
 
 

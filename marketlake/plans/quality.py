@@ -28,6 +28,7 @@ def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of every table in order, with its type, the column count and the row count."""
     return checks.dataset_profile(_tables(spark, source_dir))
 
 
@@ -37,16 +38,19 @@ def drop_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def timestamp_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per time column and delivery: conformed extremes, NULL and unparseable counts."""
     return checks._union([checks.timestamp_range(read_table(spark, source_dir, c.raw), c)
                           for c in (ORDERS, ORDER_ITEMS, ORDER_REVIEWS)])
 
 
 def conformance_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per typed raw column: values, values that do not conform, and the smallest of them."""
     return checks._union([checks.conformance_rejects(read_table(spark, source_dir, c.raw), c)
                           for c in TABLES if c.typed_fields])
 
 
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table and delivery: rows, distinct rows, keys and keys with conflicting rows."""
     return checks._union([checks.duplicate_rows(read_table(spark, source_dir, c.raw), c.table, c.key)
                           for c in TABLES])
 
@@ -74,6 +78,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations per star-schema rule: not null, unique, accepted values and relationships."""
     _, snap = load_snapshot(spark, source_dir)
     m = mart_ops.build_marts(snap)
     return checks.mart_data_tests(m.fact_orders, m.fact_order_items, m.dim_customer,
