@@ -8,7 +8,8 @@ zone.
 * int: trim white space; a decimal number (sign, digits, optional fraction or
   exponent) truncated toward zero; NULL outside the 32-bit range or when not a
   number.  ``01234`` -> 1234, ``1.9`` -> 1, ``abc`` -> NULL.
-* double: trim; a decimal number with ``.`` as separator (``85,60`` -> NULL).
+* double: trim; a decimal number with ``.`` as separator (``85,60`` -> NULL);
+  one beyond the range of a double is NULL too.
 * strict time: exactly ``yyyy-MM-dd HH:mm:ss`` and a real calendar time.
 * lenient time: also ``yyyy-MM-dd`` (midnight), a ``T`` separator and a
   fraction of a second (kept to the microsecond).
@@ -43,7 +44,9 @@ def trim_space(c: Column | str) -> Column:
 
 def conform_double(c: Column | str) -> Column:
     t = trim_space(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    # A number too large for a double (1e400) is as unusable as text: NULL.
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def conform_int(c: Column | str) -> Column:

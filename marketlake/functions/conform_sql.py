@@ -17,7 +17,8 @@ def trimmed(x: str) -> str:
 
 def as_double(x: str) -> str:
     t = trimmed(x)
-    return f"(CASE WHEN regexp_full_match({t}, {NUMBER}) THEN TRY_CAST({t} AS DOUBLE) END)"
+    return (f"(CASE WHEN regexp_full_match({t}, {NUMBER}) AND isfinite(TRY_CAST({t} AS DOUBLE)) "
+            f"THEN TRY_CAST({t} AS DOUBLE) END)")
 
 
 def as_int(x: str) -> str:
