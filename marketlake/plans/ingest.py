@@ -24,6 +24,7 @@ from marketlake.plans import delivery
 from marketlake.plans.concurrency import run_all
 from marketlake.plans.layout import Layout
 from marketlake.sources import lake
+from marketlake.sources.csv import read_delivery_csv
 from marketlake.sources.tables import read_all_raw, read_raw
 from marketlake.functions import conform_sql as csql
 from marketlake.operators.marts_sql import star_query
@@ -48,6 +49,24 @@ def run_bronze(spark: SparkSession, source_dir: str, contract: TableContract, la
     return run_all(write(d) for d in todo)
 
 
+def bronze_from_landed(spark: SparkSession, raw_root: str, bronze_root: str, date: dt.date,
+                       tables: tuple[TableContract, ...] = TABLES) -> list[bronze_ops.BronzeResult]:
+    """Bronze for one landed delivery, read from its CSV files under ``raw_root``.
+
+    Each file is read as text with its contract's columns selected by name;
+    only files whose text may hold line breaks are read without splitting.
+    """
+    day = f"{raw_root}/ingestion_date={date.isoformat()}"
+
+    def write(contract: TableContract):
+        def run():
+            text = read_delivery_csv(spark, f"{day}/{contract.file_name}", contract,
+                                     multi_line=contract.multi_line)
+            return bronze_ops.write_bronze(text, contract, date, bronze_root)
+        return run
+    return run_all(write(c) for c in tables)
+
+
 def _bronze_job(spark: SparkSession, source_dir: str, contract: TableContract) -> DataFrame:
     layout = Layout.for_source(spark, source_dir)
     raw = read_raw(spark, source_dir, contract)
