@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.conform import conform_double, conform_int, month_start, normalize_status
 from marketlake.operators.marts import MONEY, Marts
 from marketlake.operators.ranking import cumulative_rank, top_k_per_group
 
@@ -107,7 +108,6 @@ def payment_mix(payments: DataFrame) -> DataFrame:
 
     ``payments`` are raw rows of one delivery; exact repeats count once.
     """
-    from marketlake.functions.conform import conform_double, conform_int
     rows = payments.distinct().select(
         "payment_type",
         conform_int("payment_installments").alias("installments"),
@@ -121,7 +121,6 @@ def payment_mix(payments: DataFrame) -> DataFrame:
 
 
 def installments_by_value_band(payments: DataFrame) -> DataFrame:
-    from marketlake.functions.conform import conform_double, conform_int
     rows = (payments.distinct().where(F.col("payment_type") == "credit_card")
             .select(conform_double("payment_value").alias("v"),
                     conform_int("payment_installments").alias("n"))
@@ -287,7 +286,6 @@ def seller_concentration(m: Marts) -> DataFrame:
 
 def order_status_funnel(kept: DataFrame) -> DataFrame:
     """Kept orders by purchase month and normalized status, with the month's share."""
-    from marketlake.functions.conform import month_start, normalize_status
     counts = (kept.select(month_start("purchase_ts").alias("purchase_month"),
                           normalize_status("order_status").alias("order_status"))
               .groupBy("purchase_month", "order_status").agg(F.count(F.lit(1)).alias("n_orders")))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.session import shared_dir
+
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank_col: str = "rank", salt_buckets: int = 64,
@@ -38,9 +40,7 @@ def cumulative_rank(df: DataFrame, order: list[Column], sums: dict[str, str],
     checkpointed once after range partitioning, so partition numbers are stable
     between the local pass and the offset pass.
     """
-    spark = df.sparkSession
-    from marketlake.session import shared_dir
-    shared_dir(spark)  # make sure a checkpoint folder exists
+    shared_dir(df.sparkSession)  # make sure a checkpoint folder exists
     parts = (df.repartitionByRange(*order).sortWithinPartitions(*order)
              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
     local_w = (Window.partitionBy("_part").orderBy(*order)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.contracts import STATE_REGIONS, TABLES
-from marketlake.operators import kpis
+from marketlake.contracts import ORDER_ITEMS, STATE_REGIONS, TABLES
+from marketlake.operators import approx, kpis, models
 from marketlake.operators import marts as mart_ops
-from marketlake.plans import delivery
+from marketlake.plans import delivery, ingest
 from marketlake.plans.concurrency import run_all
 from marketlake.plans.layout import Layout
 from marketlake.sources import lake
@@ -127,7 +127,6 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     rewritten as new versions and switched atomically, so a stop at any point
     leaves the previous outputs readable and a rerun ends in the same state.
     """
-    from marketlake.plans import ingest
     layout = Layout.for_source(spark, source_dir)
     raw = read_all_raw(spark, source_dir)
     date, _ = delivery.resolve(raw)
@@ -265,33 +264,27 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct buyers per purchase month and state, estimated with HyperLogLog++."""
-    from marketlake.operators import approx
     return approx.approx_distinct_buyers(load_marts(spark, source_dir))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and 90th percentile of lead days per state, from quantile summaries."""
-    from marketlake.operators import approx
     return approx.approx_lead_time_quantiles(load_marts(spark, source_dir))
 
 
 def approx_top_sellers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top sellers by item lines over every delivery's raw items, in one sketch pass."""
-    from marketlake.contracts import ORDER_ITEMS
-    from marketlake.operators import approx
     return approx.approx_top_sellers(read_table(spark, source_dir, ORDER_ITEMS.raw), k)
 
 
 def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance of a low review per delivered, reviewed order; the fitted model is saved."""
-    from marketlake.operators import models
     layout = Layout.for_source(spark, source_dir)
     return models.review_score_model(load_marts(spark, source_dir), layout.model("review_score"))
 
 
 def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance of late delivery from facts known at purchase; the fitted model is saved."""
-    from marketlake.operators import models
     layout = Layout.for_source(spark, source_dir)
     return models.late_delivery_model(load_marts(spark, source_dir), layout.model("late_delivery"))
 
