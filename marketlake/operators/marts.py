@@ -242,10 +242,15 @@ class SnapshotMarts:
     Building a DataFrame costs plan analysis on the driver; a measure that
     reads two of the six tables only pays for those.  Shared inputs (kept
     orders, item facts) are planned once and reused by the facts built on them.
+    Tables already published for the same snapshot are read instead of rebuilt.
     """
 
-    def __init__(self, snap: Snapshot):
+    def __init__(self, snap: Snapshot, published: dict[str, DataFrame] | None = None):
         self.snapshot = snap
+        self.published = dict(published or {})
+
+    def _table(self, name: str, build) -> DataFrame:
+        return self.published[name] if name in self.published else build()
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -253,27 +258,28 @@ class SnapshotMarts:
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return fact_order_items(self.snapshot, self.kept)
+        return self._table("fact_order_items", lambda: fact_order_items(self.snapshot, self.kept))
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return fact_orders(self.snapshot, self.kept, self.fact_order_items)
+        return self._table("fact_orders",
+                           lambda: fact_orders(self.snapshot, self.kept, self.fact_order_items))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dim_customer(self.snapshot)
+        return self._table("dim_customer", lambda: dim_customer(self.snapshot))
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return dim_seller(self.snapshot)
+        return self._table("dim_seller", lambda: dim_seller(self.snapshot))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dim_product(self.snapshot)
+        return self._table("dim_product", lambda: dim_product(self.snapshot))
 
     @cached_property
     def dim_calendar(self) -> DataFrame:
-        return dim_calendar(self.kept)
+        return self._table("dim_calendar", lambda: dim_calendar(self.kept))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MART_NAMES}

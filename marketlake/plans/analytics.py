@@ -9,6 +9,7 @@ star schema a measure does not need.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from marketlake.operators import marts as mart_ops
 from marketlake.plans import delivery, ingest
 from marketlake.plans.concurrency import run_all
 from marketlake.plans.layout import Layout
+from marketlake.session import package_digest
 from marketlake.sources import lake
 from marketlake.sources.tables import read_all_raw, read_table
 from marketlake.functions.conform_sql import as_double, as_int, money, strict_time, trimmed
@@ -40,9 +42,34 @@ def load_snapshot(spark: SparkSession, source_dir: str,
     return resolved, snap
 
 
-def load_marts(spark: SparkSession, source_dir: str) -> mart_ops.Marts:
-    """The star schema of the latest complete delivery, each table planned when first used."""
-    return mart_ops.build_marts(load_snapshot(spark, source_dir)[1])
+def inputs_key(spark: SparkSession, source_dir: str, date: dt.date) -> str | None:
+    """Identity of what a star schema is built from: delivery, input files and code.
+
+    None when the inputs cannot be fingerprinted (then nothing is reused).
+    """
+    fingerprint = delivery.fingerprint(read_all_raw(spark, source_dir))
+    if fingerprint is None:
+        return None
+    regions = read_table(spark, source_dir, STATE_REGIONS).inputFiles()
+    body = repr((date.isoformat(), fingerprint, sorted(regions), package_digest()))
+    return hashlib.sha1(body.encode()).hexdigest()
+
+
+def load_marts(spark: SparkSession, source_dir: str) -> mart_ops.SnapshotMarts:
+    """The star schema of the latest complete delivery, each table planned when first used.
+
+    When the published star schema was built from the same delivery, input
+    files and code, its tables are read instead of rebuilt from raw rows.
+    """
+    date, snap = load_snapshot(spark, source_dir)
+    root = Layout.for_source(spark, source_dir).analytics
+    manifest = lake.current_manifest(spark, root)
+    key = inputs_key(spark, source_dir, date)
+    published = {}
+    if key is not None and manifest["meta"].get("inputs") == key:
+        published = {n: spark.read.parquet(manifest["tables"][n]) for n in mart_ops.MART_NAMES
+                     if n in manifest["tables"]}
+    return mart_ops.SnapshotMarts(snap, published)
 
 
 # ------------------------------------------------------------- star schema
@@ -82,10 +109,13 @@ MART_REPORT = T.StructType([
     T.StructField("n_rows", T.LongType())])
 
 
-def save_star_schema(spark: SparkSession, layout: Layout, date: dt.date,
-                     marts: mart_ops.Marts) -> list[tuple[str, dt.date, int]]:
+def save_star_schema(spark: SparkSession, layout: Layout, date: dt.date, marts: mart_ops.Marts,
+                     key: str | None = None) -> list[tuple[str, dt.date, int]]:
     """Write every mart as a new version, then publish all six at once.
 
+    ``key`` identifies the inputs (see ``inputs_key``); measures reuse the
+    published tables only while it still matches.
+
     The six writes are independent jobs and run side by side.
     """
     def save(name: str, df: DataFrame):
@@ -95,21 +125,25 @@ def save_star_schema(spark: SparkSession, layout: Layout, date: dt.date,
             return name, path, int(obs.get.get("n", 0))
         return run
     saved = run_all(save(n, df) for n, df in marts.tables().items())
-    lake.publish(spark, layout.analytics, {n: p for n, p, _ in saved}, database=ANALYTICS_DATABASE)
+    lake.publish(spark, layout.analytics, {n: p for n, p, _ in saved}, database=ANALYTICS_DATABASE,
+                 meta={"ingestion_date": date.isoformat(), "inputs": key})
     return [(n, date, rows) for n, _, rows in saved]
 
 
-def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and publish the four dimensions and two facts; report their row counts."""
+def build_star_schema(spark: SparkSession, source_dir: str, date: dt.date | None = None) -> DataFrame:
+    """Build and publish the four dimensions and two facts; report their row counts.
+
+    ``date`` defaults to the latest complete delivery.
+    """
     layout = Layout.for_source(spark, source_dir)
-    date, snap = load_snapshot(spark, source_dir)
+    date, snap = load_snapshot(spark, source_dir, date)
     kept = mart_ops.kept_orders(snap).checkpoint(eager=True)
     items = mart_ops.fact_order_items(snap, kept).checkpoint(eager=True)
     marts = mart_ops.Marts(
         dim_customer=mart_ops.dim_customer(snap), dim_seller=mart_ops.dim_seller(snap),
         dim_product=mart_ops.dim_product(snap), dim_calendar=mart_ops.dim_calendar(kept),
         fact_order_items=items, fact_orders=mart_ops.fact_orders(snap, kept, items))
-    rows = save_star_schema(spark, layout, date, marts)
+    rows = save_star_schema(spark, layout, date, marts, inputs_key(spark, source_dir, date))
     return spark.createDataFrame(rows, MART_REPORT)
 
 
@@ -139,7 +173,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = run_all(bronze(c) for c in TABLES)
     _, versions = ingest.stage_tables(spark, source_dir, TABLES, date)
     rows += [("staging", v.table, v.rows_loaded) for v in versions]
-    star = build_star_schema(spark, source_dir).collect()
+    star = build_star_schema(spark, source_dir, date).collect()
     rows += [("mart", r["table_name"], r["n_rows"]) for r in star]
     schema = T.StructType([T.StructField("stage", T.StringType()),
                            T.StructField("table_name", T.StringType()),

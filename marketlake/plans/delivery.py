@@ -43,7 +43,7 @@ _PRESENCE_CACHE: dict[tuple, dict[dt.date, frozenset[str]]] = {}
 _CACHE_LOCK = threading.Lock()
 
 
-def _fingerprint(raw: dict[str, DataFrame]) -> tuple | None:
+def fingerprint(raw: dict[str, DataFrame]) -> tuple | None:
     parts = []
     for name in sorted(raw):
         files = raw[name].inputFiles()
@@ -55,7 +55,7 @@ def _fingerprint(raw: dict[str, DataFrame]) -> tuple | None:
 
 def presence_map(raw: dict[str, DataFrame]) -> dict[dt.date, frozenset[str]]:
     """Date -> tables with rows at it; one aggregate per distinct input, then memoized."""
-    key = _fingerprint(raw)
+    key = fingerprint(raw)
     with _CACHE_LOCK:
         if key is not None and key in _PRESENCE_CACHE:
             return _PRESENCE_CACHE[key]

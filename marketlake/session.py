@@ -90,6 +90,11 @@ def _package_zip() -> tuple[bytes, str]:
     return data, hashlib.sha1(data).hexdigest()[:16]
 
 
+def package_digest() -> str:
+    """A digest of this package's source, which changes whenever the code does."""
+    return _package_zip()[1]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would).
 

@@ -49,3 +49,24 @@ def test_nightly_refresh_twice_gives_the_same_outputs(spark, small, tmp_path):
     marts = analytics.read_published_marts(spark, layout.analytics)
     assert marts.fact_orders.count() == dict(((s, t), n) for s, t, n in once)[("mart", "fact_orders")]
     assert spark.table("stg.orders").count() == dict(((s, t), n) for s, t, n in once)[("staging", "orders")]
+
+
+def test_measures_reuse_published_marts_of_the_same_inputs(spark, small, tmp_path):
+    import pyarrow.parquet as pq
+    source = tmp_path / "source"
+    shutil.copytree(small, source, ignore=shutil.ignore_patterns("raw_orders.parquet"))
+    (source / "raw_orders.parquet").mkdir()
+    shutil.copy(f"{small}/raw_orders.parquet", source / "raw_orders.parquet" / "part-0.parquet")
+    source = str(source)
+    rebuilt = analytics.load_marts(spark, source)
+    assert rebuilt.published == {}
+    want = sorted((tuple(r) for r in analytics.kpi_gmv_orders(spark, source).collect()), key=repr)
+    analytics.build_star_schema(spark, source)
+    reused = analytics.load_marts(spark, source)
+    assert sorted(reused.published) == sorted(["dim_customer", "dim_seller", "dim_product", "dim_calendar",
+                                               "fact_order_items", "fact_orders"])
+    assert sorted((tuple(r) for r in analytics.kpi_gmv_orders(spark, source).collect()), key=repr) == want
+    # A new file arriving in an input table makes the published tables stale.
+    table = pq.read_table(f"{small}/raw_orders.parquet")
+    pq.write_table(table.slice(0, 0), f"{source}/raw_orders.parquet/part-1.parquet")
+    assert analytics.load_marts(spark, source).published == {}
