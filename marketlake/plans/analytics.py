@@ -30,10 +30,10 @@ from marketlake.operators.marts_sql import star_query
 ANALYTICS_DATABASE = "analytics"
 
 
-def load_snapshot(spark: SparkSession, source_dir: str,
-                  date: dt.date | str | None = None) -> tuple[dt.date, mart_ops.Snapshot]:
+def load_snapshot(spark: SparkSession, source_dir: str, date: dt.date | str | None = None,
+                  raw: dict[str, DataFrame] | None = None) -> tuple[dt.date, mart_ops.Snapshot]:
     """Raw rows of delivery ``date`` (default: the latest complete one)."""
-    raw = read_all_raw(spark, source_dir)
+    raw = read_all_raw(spark, source_dir) if raw is None else raw
     resolved, _ = delivery.resolve(raw, date)
     at_date = F.col("ingestion_date") == F.lit(resolved)
     snap = mart_ops.Snapshot(
@@ -42,12 +42,13 @@ def load_snapshot(spark: SparkSession, source_dir: str,
     return resolved, snap
 
 
-def inputs_key(spark: SparkSession, source_dir: str, date: dt.date) -> str | None:
+def inputs_key(spark: SparkSession, source_dir: str, date: dt.date,
+               raw: dict[str, DataFrame] | None = None) -> str | None:
     """Identity of what a star schema is built from: delivery, input files and code.
 
     None when the inputs cannot be fingerprinted (then nothing is reused).
     """
-    fingerprint = delivery.fingerprint(read_all_raw(spark, source_dir))
+    fingerprint = delivery.fingerprint(read_all_raw(spark, source_dir) if raw is None else raw)
     if fingerprint is None:
         return None
     regions = read_table(spark, source_dir, STATE_REGIONS).inputFiles()
@@ -61,10 +62,11 @@ def load_marts(spark: SparkSession, source_dir: str) -> mart_ops.SnapshotMarts:
     When the published star schema was built from the same delivery, input
     files and code, its tables are read instead of rebuilt from raw rows.
     """
-    date, snap = load_snapshot(spark, source_dir)
+    raw = read_all_raw(spark, source_dir)
+    date, snap = load_snapshot(spark, source_dir, raw=raw)
     root = Layout.for_source(spark, source_dir).analytics
     manifest = lake.current_manifest(spark, root)
-    key = inputs_key(spark, source_dir, date)
+    key = inputs_key(spark, source_dir, date, raw)
     published = {}
     if key is not None and manifest["meta"].get("inputs") == key:
         published = {n: spark.read.parquet(manifest["tables"][n]) for n in mart_ops.MART_NAMES

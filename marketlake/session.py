@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import io
 import os
@@ -77,6 +78,7 @@ _SHIPPED: set[str] = set()
 _SHIP_LOCK = threading.Lock()
 
 
+@functools.lru_cache(maxsize=1)
 def _package_zip() -> tuple[bytes, str]:
     root = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
@@ -91,7 +93,7 @@ def _package_zip() -> tuple[bytes, str]:
 
 
 def package_digest() -> str:
-    """A digest of this package's source, which changes whenever the code does."""
+    """A digest of this package's source as loaded by this process."""
     return _package_zip()[1]
 
 
