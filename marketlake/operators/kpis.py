@@ -24,8 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.conform import conform_double, conform_int, month_start, normalize_status
-from marketlake.operators.marts import MONEY, Marts
+from marketlake.functions.conform import (conform_double, conform_int, month_start, normalize_status,
+                                          strict_time)
+from marketlake.operators.marts import MONEY, Marts, greatest_per_key
 from marketlake.operators.ranking import cumulative_rank, top_k_per_group
 
 
@@ -349,3 +350,24 @@ def delivery_stage_times(kept: DataFrame, dim_customer: DataFrame) -> DataFrame:
         F.avg("_transit").alias("avg_transit_hours"),
         F.avg("_total").alias("avg_total_hours"),
         F.count_if(backwards).alias("n_out_of_order"))
+
+
+def review_answer_time(reviews: DataFrame) -> DataFrame:
+    """Per review score: reviews, the share answered, and hours from creation to answer.
+
+    ``reviews`` are raw rows of one delivery, reduced to distinct
+    (review_id, order_id) like the facts; times are strict, and an answer
+    time before the creation time is counted but left out of the mean.
+    """
+    others = [c for c in reviews.columns if c not in ("review_id", "order_id", "ingestion_date")]
+    one = greatest_per_key(reviews, ["review_id", "order_id"], others).select(
+        conform_int("review_score").alias("review_score"),
+        strict_time("review_creation_date").alias("_created"),
+        strict_time("review_answer_timestamp").alias("_answered"))
+    hours = F.expr("timestampdiff(SECOND, _created, _answered)") / 3600.0
+    answered = F.col("_created").isNotNull() & F.col("_answered").isNotNull()
+    return one.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count_if(answered).alias("n_answered"),
+        F.avg(F.when(answered & (hours >= 0), hours)).alias("avg_answer_hours"),
+        F.count_if(answered & (hours < 0)).alias("n_answered_before_created"))

@@ -25,7 +25,7 @@ from marketlake.session import package_digest
 from marketlake.sources import lake
 from marketlake.sources.tables import read_all_raw, read_table
 from marketlake.functions.conform_sql import as_double, as_int, money, strict_time, trimmed
-from marketlake.operators.marts_sql import star_query
+from marketlake.operators.marts_sql import greatest_row, star_query
 
 ANALYTICS_DATABASE = "analytics"
 
@@ -291,6 +291,11 @@ def delivery_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.delivery_stage_times(m.kept, m.dim_customer)
 
 
+def review_answer_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per review score: reviews, how many were answered, and mean hours to answer."""
+    return kpis.review_answer_time(load_snapshot(spark, source_dir)[1].order_reviews)
+
+
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose payments do or do not add up to items plus freight, by purchase month."""
     return kpis.payment_reconciliation(load_marts(spark, source_dir))
@@ -537,3 +542,15 @@ DELIVERY_STAGE_TIMES_SQL = star_query("""SELECT c.state, count(*) AS n_orders,
   WHERE k.purchase_ts IS NOT NULL AND k.approved_ts IS NOT NULL AND k.carrier_ts IS NOT NULL
     AND k.delivered_ts IS NOT NULL
   GROUP BY c.state""")
+
+REVIEW_ANSWER_TIME_SQL = star_query(f"""SELECT review_score, count(*) AS n_reviews,
+  count(*) FILTER (WHERE c IS NOT NULL AND a IS NOT NULL) AS n_answered,
+  avg(CASE WHEN c IS NOT NULL AND a IS NOT NULL AND a >= c THEN date_diff('second', c, a) / 3600.0 END)
+    AS avg_answer_hours,
+  count(*) FILTER (WHERE c IS NOT NULL AND a IS NOT NULL AND a < c) AS n_answered_before_created
+  FROM (SELECT {as_int('review_score')} AS review_score, {strict_time('review_creation_date')} AS c,
+        {strict_time('review_answer_timestamp')} AS a
+        FROM {greatest_row('s_order_reviews', ['review_id', 'order_id'],
+                           ['review_score', 'review_comment_title', 'review_comment_message',
+                            'review_creation_date', 'review_answer_timestamp'])})
+  GROUP BY review_score""")

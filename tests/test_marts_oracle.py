@@ -15,7 +15,7 @@ NAMES = [
     "category_scorecard", "cross_state_shipments", "customer_repeat_rate",
     "freight_share_by_category", "late_rate_by_month_region", "top_products_by_gmv",
     "seller_concentration", "order_status_funnel", "payment_reconciliation",
-    "delivery_stage_times",
+    "delivery_stage_times", "review_answer_time",
 ]
 
 
