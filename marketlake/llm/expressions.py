@@ -56,3 +56,24 @@ def words_in_repeats(w: Column, n: int) -> Column:
     def covered(starts: Column) -> Column:
         return F.size(reduce(F.array_union, [F.transform(starts, shifted(k)) for k in range(n)]))
     return F.when(F.size(w) > n, let(_positions_of_repeats(w, n), covered)).otherwise(F.lit(0))
+
+
+def places(text: Column, pattern: Column) -> Column:
+    """Where a regular expression matches: an array of ``start, stop, found``.
+
+    Positions count characters (code points) from 0; ``stop`` is exclusive.
+    """
+    kind = "array<struct<start:int,stop:int,found:string>>"
+    parts = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("hits"), F.split(text, pattern).alias("gaps"))
+
+    def walk(x: Column) -> Column:
+        def step(seen: Column, i: Column) -> Column:
+            start = seen.at + F.length(F.get(x.gaps, i))
+            stop = start + F.length(F.get(x.hits, i))
+            return F.struct(F.array_append(seen.spans, F.struct(
+                start.alias("start"), stop.alias("stop"), F.get(x.hits, i).alias("found"))).cast(kind).alias("spans"),
+                stop.alias("at"))
+        return F.when(F.size(x.hits) > 0, F.aggregate(
+            F.sequence(F.lit(0), F.size(x.hits) - 1), F.struct(F.array().cast(kind).alias("spans"), F.lit(0).alias("at")),
+            step, lambda seen: seen.spans)).otherwise(F.array().cast(kind))
+    return let(parts, walk)

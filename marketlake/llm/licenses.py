@@ -9,6 +9,7 @@ priority give way to it.
 
 from __future__ import annotations
 
+import json
 import re
 from functools import reduce
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.expressions import let
+from marketlake.llm.expressions import let, places
 from marketlake.llm.tables import ascii_lower, documents
 
 #: Phrases that always count, and their labels.
@@ -128,8 +129,8 @@ def signatures() -> list[Signature]:
     found = []
     for line in SIGNATURES.strip().splitlines():
         label, keyword, *patterns = (part.strip() for part in line.split(";"))
-        found += [(label, keyword, p.replace("V", "(v|version )?")) for p in patterns]
-    tags = [(label, "spdx", "spdx license identifier " + re.sub(r"[^a-z0-9]+", " ", label) + "( only| or later)?")
+        found += [(label, keyword, "(?<= )(" + p.replace("V", "(v|version )?") + ")(?= )") for p in patterns]
+    tags = [(label, "spdx", "(?<= )spdx license identifier " + re.sub(r"[^a-z0-9]+", " ", label) + "( only| or later)?(?= )")
             for label in dict.fromkeys(f[0] for f in found)]
     return [Signature(*rule, priority) for priority, rule in enumerate(tags + found)]
 
@@ -137,7 +138,7 @@ def signatures() -> list[Signature]:
 def normalised(text: Column) -> Column:
     """Lower-case words (letters, digits and all beyond ASCII), each with a space before and after."""
     bare = F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", " ")
-    return F.concat(F.lit(" "), F.btrim(bare), F.lit(" "))
+    return F.regexp_replace(F.concat(F.lit(" "), bare, F.lit(" ")), "^ +| +$", " ")
 
 
 def _spaces(text: Column) -> Column:
@@ -153,31 +154,25 @@ def _phrase_places(text: Column) -> Column:
         n = (F.length(wide) - F.length(F.replace(wide, F.lit(there), F.lit("")))) / len(there)
         before = F.substring(wide, F.lit(1), F.instr(wide, F.lit(there)))
         after = F.substring(F.reverse(wide), F.lit(1), F.instr(F.reverse(wide), F.lit(there[::-1])))
-        words = F.floor(_spaces(wide) / 2) - 1
+        words = _spaces(wide) / 2 - 1
         return F.struct(F.lit(label).alias("label"), n.cast("long").alias("n"),
-                        F.floor(_spaces(before) / 2).cast("long").alias("first"),
-                        (words - F.floor(_spaces(after) / 2) - len(phrase.split())).cast("long").alias("last"))
+                        (_spaces(before) / 2 - 1).cast("long").alias("first"),
+                        (words - (_spaces(after) / 2 - 1) - len(phrase.split())).cast("long").alias("last"))
     return let(wide, lambda t: F.filter(F.array(*(one(t, *p) for p in PHRASES.items())), lambda p: p.n > 0))
 
 
-def _detections(text: Column, rule: Signature) -> Column:
-    """Where one rule matches: start, end, priority and label of each place."""
-    pattern = f"(?<= ){rule.pattern}(?= )"
-    kind = "array<struct<start:int,stop:int,priority:int,label:string>>"
+def _detections(text: Column) -> Column:
+    """Where the rules match: an array of start, end, priority and label of each place.
 
-    def places(found: Column) -> Column:
-        def step(seen: Column, i: Column) -> Column:
-            start = seen.at + F.length(F.get(found.gaps, i))
-            stop = start + F.length(F.get(found.hits, i))
-            return F.struct(F.array_append(seen.spans, F.struct(
-                start.alias("start"), stop.alias("stop"), F.lit(rule.priority).alias("priority"),
-                F.lit(rule.label).alias("label"))).cast(kind).alias("spans"), stop.alias("at"))
-        empty = F.struct(F.array().cast(kind).alias("spans"), F.lit(0).alias("at"))
-        return F.when(F.size(found.hits) > 0, F.aggregate(
-            F.sequence(F.lit(0), F.size(found.hits) - 1), empty, step, lambda x: x.spans))
-    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"),
-                     F.split(text, pattern).alias("gaps"))
-    return F.coalesce(F.when(F.contains(text, F.lit(rule.keyword)), let(found, places)), F.array().cast(kind))
+    The rules travel as one constant array, so that the plan stays small.
+    """
+    rules = F.from_json(F.lit(json.dumps([rule._asdict() for rule in signatures()])),
+                        "array<struct<label:string,keyword:string,pattern:string,priority:int>>")
+
+    def matches(rule: Column) -> Column:
+        return F.transform(places(text, rule.pattern), lambda x: F.struct(
+            x.start.alias("start"), x.stop.alias("stop"), rule.priority.alias("priority"), rule.label.alias("label")))
+    return F.flatten(F.transform(F.filter(rules, lambda r: F.contains(text, r.keyword)), matches))
 
 
 def _unsuppressed(spans: Column) -> Column:
@@ -200,8 +195,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(docs[id_col].alias("doc_id"), F.explode(F.array(normalised(docs[text_col]))).alias("t"))
     t = F.col("t")
     maybe = reduce(lambda a, b: a | b, (F.contains(t, F.lit(k)) for k in KEYWORDS))
-    spans = F.flatten(F.array(*(_detections(t, rule) for rule in signatures())))
-    found = F.when(maybe, F.struct(_phrase_places(t).alias("phrases"), let(spans, _unsuppressed).alias("detections")))
+    found = F.when(maybe, F.struct(_phrase_places(t).alias("phrases"), let(_detections(t), _unsuppressed).alias("detections")))
     rows = rows.select("doc_id", F.greatest(_spaces(t) - 1, F.lit(0)).cast("long").alias("n_words"),
                        F.explode(F.array(found)).alias("found"))
     return rows.select("doc_id", "n_words", F.coalesce("found.phrases", F.array()).alias("phrases"),
@@ -221,5 +215,5 @@ def license_statements(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_max(F.transform(base, lambda p: p["last"])).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(F.transform(base, lambda p: p.label))), ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"),
-        F.when(F.size(base) > 0, F.lit(1.0)).otherwise(
-            F.coalesce(F.least(longest / 40.0, F.lit(0.95)), F.lit(0.0))).alias("score"))
+        F.when(F.size(base) > 0, 1.0).when(F.size(more) > 0, F.least(longest / 40.0, F.lit(0.95)))
+        .otherwise(0.0).alias("score"))
