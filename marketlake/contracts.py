@@ -40,7 +40,6 @@ class TableContract:
     required: tuple[str, ...] = ()      # target columns whose NULL drops the row
     partition_by: tuple[str, ...] = ()  # bronze partition columns below the date
     date_as_text: bool = False          # bronze keeps ingestion_date as text in the file
-    multi_line: bool = False            # delivered CSV may hold line breaks inside quoted fields
 
     @property
     def source_columns(self) -> list[str]:
@@ -117,7 +116,7 @@ ORDER_REVIEWS = TableContract(
         ("review_id", "text"), ("order_id", "text"), ("review_score", "int"),
         ("review_comment_title", "text"), ("review_comment_message", "text"),
         ("review_creation_date", "strict_time"), ("review_answer_timestamp", "strict_time")),
-    key=("review_id",), multi_line=True)
+    key=("review_id",))
 
 CUSTOMERS = TableContract(
     table="customers", raw="raw_customers", file_name="customers.csv", bronze="customers",

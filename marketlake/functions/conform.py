@@ -20,14 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z, as $ would also match before a final line break.
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The one layout a strict time may have.
-STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Layouts a lenient time may have: date only, or date and time with a space or
 # T separator, optionally followed by a fraction of a second.
 LENIENT_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 )
 
 TARGET_KINDS = ("text", "int", "double", "strict_time", "lenient_time")
@@ -56,17 +57,17 @@ def conform_int(c: Column | str) -> Column:
 
 def _time_of(c: Column, with_time: Column, frac: Column | None) -> Column:
     def part(pos: int, length: int) -> Column:
-        return F.substring(c, pos, length).cast("int")
+        return F.substring(c, pos, length).try_cast("int")
 
     seconds = F.substring(c, 18, 2)
     if frac is not None:
         seconds = F.concat(seconds, frac)
-    seconds = seconds.cast("decimal(8,6)")
+    seconds = seconds.try_cast("decimal(8,6)")
     hour = F.when(with_time, part(12, 2)).otherwise(F.lit(0))
     minute = F.when(with_time, part(15, 2)).otherwise(F.lit(0))
     sec = F.when(with_time, seconds).otherwise(F.lit(0).cast("decimal(8,6)"))
     # make_timestamp maps second 60 to the next minute; a real time has < 60.
-    valid = ~with_time | (F.substring(c, 18, 2).cast("int") < 60)
+    valid = ~with_time | (F.substring(c, 18, 2).try_cast("int") < 60)
     return F.when(valid, F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, sec))
 
 

@@ -42,7 +42,7 @@ def conform(x: str, kind: str) -> str:
 
 
 def money(x: str) -> str:
-    return f"CAST({x} AS DECIMAL(18,2))"
+    return f"TRY_CAST({x} AS DECIMAL(18,2))"
 
 
 def desc_nulls_last(cols: list[str]) -> str:

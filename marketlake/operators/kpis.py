@@ -36,17 +36,19 @@ def _ratio(num: Column, den: Column) -> Column:
 
 
 def _gmv(price: str = "price") -> Column:
-    return F.coalesce(F.sum(F.col(price).cast(MONEY)), F.lit(0).cast(MONEY)).cast(MONEY)
+    return F.coalesce(F.sum(F.col(price).try_cast(MONEY)), F.lit(0).try_cast(MONEY)).try_cast(MONEY)
+
+
+def with_category(m: Marts, rows: DataFrame) -> DataFrame:
+    """``rows``, which have a product id, with the product's category."""
+    prod = m.dim_product.select("product_id", "category")
+    return rows.join(prod, "product_id", "left").withColumn("category", F.coalesce("category", F.lit("unknown")))
 
 
 def items_enriched(m: Marts) -> DataFrame:
     """Item facts with the customer's geography and the product's category."""
     cust = m.dim_customer.select("customer_id", "state", "city", "region")
-    prod = m.dim_product.select("product_id", "category")
-    return (m.fact_order_items
-            .join(cust, "customer_id", "left")
-            .join(prod, "product_id", "left")
-            .withColumn("category", F.coalesce("category", F.lit("unknown"))))
+    return with_category(m, m.fact_order_items.join(cust, "customer_id", "left"))
 
 
 def orders_enriched(m: Marts) -> DataFrame:
@@ -83,7 +85,7 @@ def late_rate_by_month_region(m: Marts) -> DataFrame:
 
 def _category_pairs(m: Marts) -> DataFrame:
     """Distinct (order, category) pairs carrying the order's review totals."""
-    pairs = items_enriched(m).select("order_id", "category").distinct()
+    pairs = with_category(m, m.fact_order_items).select("order_id", "category").distinct()
     reviews = m.fact_orders.select("order_id", "review_sum", "review_count")
     return pairs.join(reviews, "order_id", "left")
 
@@ -112,10 +114,10 @@ def payment_mix(payments: DataFrame) -> DataFrame:
     rows = payments.distinct().select(
         "payment_type",
         conform_int("payment_installments").alias("installments"),
-        conform_double("payment_value").cast(MONEY).alias("_value"))
+        conform_double("payment_value").try_cast(MONEY).alias("_value"))
     groups = (rows.groupBy("payment_type", "installments")
               .agg(F.count(F.lit(1)).alias("n_payments"),
-                   F.coalesce(F.sum("_value"), F.lit(0).cast(MONEY)).cast(MONEY).alias("total_value")))
+                   F.coalesce(F.sum("_value"), F.lit(0).try_cast(MONEY)).try_cast(MONEY).alias("total_value")))
     everything = Window.partitionBy()
     return groups.withColumn("value_share",
                              _ratio(F.col("total_value"), F.sum("total_value").over(everything)))
@@ -148,7 +150,7 @@ def most_delayed_regions(m: Marts, k: int = 5) -> DataFrame:
 
 
 def category_gmv(m: Marts) -> DataFrame:
-    return items_enriched(m).groupBy("category").agg(_gmv().alias("gmv"))
+    return with_category(m, m.fact_order_items).groupBy("category").agg(_gmv().alias("gmv"))
 
 
 def revenue_vs_satisfaction(m: Marts, k: int = 10) -> DataFrame:
@@ -202,7 +204,7 @@ def performance_over_time(m: Marts) -> DataFrame:
     series = Window.partitionBy("level", "state", "city", "category").orderBy("_m").rangeBetween(-1, -1)
     return (grouped.withColumn("level", level).withColumn("_m", month_index)
             .withColumn("prev_gmv", F.max("gmv").over(series))
-            .withColumn("gmv_change", (F.col("gmv") - F.col("prev_gmv")).cast(MONEY))
+            .withColumn("gmv_change", (F.col("gmv") - F.col("prev_gmv")).try_cast(MONEY))
             .select("level", *keys, "gmv", "n_orders", "prev_gmv", "gmv_change"))
 
 
@@ -214,7 +216,7 @@ def _order_groups(items: DataFrame, m: Marts, by: list[str]) -> DataFrame:
     """
     pairs = items.groupBy("order_id", *by).agg(
         F.count(F.lit(1)).alias("_items"),
-        F.sum(F.col("price").cast(MONEY)).alias("_gmv"),
+        F.sum(F.col("price").try_cast(MONEY)).alias("_gmv"),
         F.sum("freight_value").alias("_freight"),
         F.count("freight_value").alias("_n_freight"))
     facts = m.fact_orders.select("order_id", "lead_days", "delay_days", "review_sum", "review_count")
@@ -225,7 +227,7 @@ def _order_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("_items").cast("long").alias("n_items"),
-        F.coalesce(F.sum("_gmv"), F.lit(0).cast(MONEY)).cast(MONEY).alias("gmv"),
+        F.coalesce(F.sum("_gmv"), F.lit(0).try_cast(MONEY)).try_cast(MONEY).alias("gmv"),
         F.avg("lead_days").cast("double").alias("avg_lead_days"),
         _ratio(F.count_if(F.col("delay_days") > 0), F.count("delay_days")).alias("late_rate"),
         _ratio(F.sum("review_sum"), F.sum("review_count")).alias("avg_score"),
@@ -234,16 +236,17 @@ def _order_measures() -> list[Column]:
 
 
 def seller_scorecard(m: Marts) -> DataFrame:
-    items = m.fact_order_items.join(
-        m.dim_seller.select("seller_id", F.col("state").alias("seller_state")), "seller_id", "left")
-    return (_order_groups(items, m, ["seller_id", "seller_state"])
-            .groupBy("seller_id", "seller_state").agg(*_order_measures())
+    # Sellers join last: joining them to items would bring all lines of a large seller together.
+    sellers = m.dim_seller.select("seller_id", F.col("state").alias("seller_state"))
+    return (_order_groups(m.fact_order_items, m, ["seller_id"])
+            .groupBy("seller_id").agg(*_order_measures())
+            .join(sellers, "seller_id", "left")
             .select("seller_id", "seller_state", "n_orders", "n_items", "gmv", "avg_lead_days",
                     "late_rate", "avg_score"))
 
 
 def category_scorecard(m: Marts) -> DataFrame:
-    return (_order_groups(items_enriched(m), m, ["category"])
+    return (_order_groups(with_category(m, m.fact_order_items), m, ["category"])
             .groupBy("category").agg(*_order_measures())
             .select("category", "n_orders", "n_items", "gmv", "avg_freight", "late_rate", "avg_score"))
 
@@ -261,7 +264,8 @@ def customer_repeat_rate(m: Marts) -> DataFrame:
 
 
 def freight_share_by_category(m: Marts) -> DataFrame:
-    items = items_enriched(m).where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    items = with_category(m, m.fact_order_items).where(
+        F.col("price").isNotNull() & F.col("freight_value").isNotNull())
     return (items.groupBy("category")
             .agg(F.count(F.lit(1)).alias("n_items"), _gmv("price").alias("total_price"),
                  _gmv("freight_value").alias("total_freight"))
@@ -270,8 +274,8 @@ def freight_share_by_category(m: Marts) -> DataFrame:
 
 
 def top_products_by_gmv(m: Marts, k: int = 3) -> DataFrame:
-    per_product = (items_enriched(m).groupBy("category", "product_id")
-                   .agg(_gmv().alias("gmv"), F.count(F.lit(1)).alias("n_items")))
+    per_product = with_category(m, m.fact_order_items.groupBy("product_id").agg(
+        _gmv().alias("gmv"), F.count(F.lit(1)).alias("n_items")))
     ranked = top_k_per_group(per_product, ["category"], [F.desc("gmv"), F.asc("product_id")], k,
                              salt_key=["product_id"])
     return ranked.select("category", F.col("rank").cast("int"), "product_id", "gmv", "n_items")
@@ -281,7 +285,7 @@ def seller_concentration(m: Marts) -> DataFrame:
     """All sellers ranked by GMV with cumulative GMV and its share of the total."""
     per_seller = m.fact_order_items.groupBy("seller_id").agg(_gmv().alias("gmv"))
     ranked = cumulative_rank(per_seller, [F.desc("gmv"), F.asc("seller_id")], {"cum_gmv": "gmv"})
-    return ranked.select("rank", "seller_id", "gmv", F.col("cum_gmv").cast(MONEY).alias("cum_gmv"),
+    return ranked.select("rank", "seller_id", "gmv", F.col("cum_gmv").try_cast(MONEY).alias("cum_gmv"),
                          _ratio(F.col("cum_gmv"), F.col("total_cum_gmv")).alias("cum_share"))
 
 
@@ -311,15 +315,15 @@ def payment_reconciliation(m: Marts) -> DataFrame:
     freight, ``mismatched`` when they differ, and ``unpaid`` when it has no
     payment row.  Totals show how much the two sides differ.
     """
-    billed = (F.col("items_price") + F.col("items_freight")).cast(MONEY)
+    billed = (F.col("items_price") + F.col("items_freight")).try_cast(MONEY)
     paid = F.col("payment_value")
     return (m.fact_orders.groupBy("purchase_month").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.count_if(paid.isNotNull() & (paid == billed)).alias("n_matched"),
         F.count_if(paid.isNotNull() & (paid != billed)).alias("n_mismatched"),
         F.count_if(paid.isNull()).alias("n_unpaid"),
-        F.sum(billed).cast(MONEY).alias("billed"),
-        F.coalesce(F.sum(paid), F.lit(0).cast(MONEY)).cast(MONEY).alias("paid"))
+        F.sum(billed).try_cast(MONEY).alias("billed"),
+        F.coalesce(F.sum(paid), F.lit(0).try_cast(MONEY)).try_cast(MONEY).alias("paid"))
         .withColumn("match_rate", _ratio(F.col("n_matched"), F.col("n_orders"))))
 
 

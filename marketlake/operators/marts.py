@@ -112,14 +112,14 @@ def fact_order_items(snap: Snapshot, kept: DataFrame | None = None) -> DataFrame
 
 
 def _money_sum(c: str) -> Column:
-    return F.sum(F.col(c).cast(MONEY))
+    return F.sum(F.col(c).try_cast(MONEY))
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order: distinct raw payment rows and the sum of their values."""
     return (payments.distinct().groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_payments"),
-        F.sum(conform_double("payment_value").cast(MONEY)).alias("payment_value")))
+        F.sum(conform_double("payment_value").try_cast(MONEY)).alias("payment_value")))
 
 
 def review_totals(reviews: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def fact_orders(snap: Snapshot, kept: DataFrame | None = None,
         F.count(F.lit(1)).alias("n_items"),
         _money_sum("price").alias("items_price"),
         _money_sum("freight_value").alias("items_freight"))
-    zero = F.lit(0).cast(MONEY)
+    zero = F.lit(0).try_cast(MONEY)
     lead = F.datediff(F.to_date("delivered_ts"), F.to_date("purchase_ts"))
     delay = F.datediff(F.to_date("delivered_ts"), F.to_date("estimated_ts"))
     return (kept
@@ -155,10 +155,10 @@ def fact_orders(snap: Snapshot, kept: DataFrame | None = None,
                 month_start("purchase_ts").alias("purchase_month"),
                 "delivered_ts", "estimated_ts",
                 F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
-                F.coalesce("items_price", zero).cast(MONEY).alias("items_price"),
-                F.coalesce("items_freight", zero).cast(MONEY).alias("items_freight"),
+                F.coalesce("items_price", zero).try_cast(MONEY).alias("items_price"),
+                F.coalesce("items_freight", zero).try_cast(MONEY).alias("items_freight"),
                 F.coalesce("n_payments", F.lit(0)).cast("long").alias("n_payments"),
-                F.col("payment_value").cast(MONEY).alias("payment_value"),
+                F.col("payment_value").try_cast(MONEY).alias("payment_value"),
                 F.coalesce("review_count", F.lit(0)).cast("long").alias("review_count"),
                 F.coalesce("review_sum", F.lit(0)).cast("long").alias("review_sum"),
                 lead.cast("int").alias("lead_days"),

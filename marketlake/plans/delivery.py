@@ -11,7 +11,9 @@ share it.  At most one row per delivery date reaches the driver.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
+import urllib.parse
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.contracts import TABLES
+from marketlake.sources import fs
 
 
 def presence(raw: dict[str, DataFrame]) -> DataFrame:
@@ -34,23 +37,24 @@ def tables_per_date(raw: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count_distinct("table_name").cast("int").alias("n_tables")))
 
 
-# (input fingerprint) -> {date: set of tables with rows}.  Landed deliveries
-# are immutable and every write creates new file names, so the answer only
-# changes when the plan or the set of input files does; the fingerprint is
-# each table's plan hash and the names of the files it reads.  The names come
-# from the listing Spark makes to plan the scan anyway.
+# (input fingerprint) -> {date: set of tables with rows}.  The fingerprint is
+# each table's plan hash and a digest of the names, sizes and modification
+# times of the files it reads, so that a file replaced in place counts as new.
 _PRESENCE_CACHE: dict[tuple, dict[dt.date, frozenset[str]]] = {}
 _CACHE_LOCK = threading.Lock()
 
 
 def fingerprint(raw: dict[str, DataFrame]) -> tuple | None:
-    parts = []
+    parts, folders = [], set()
     for name in sorted(raw):
         files = raw[name].inputFiles()
         if not files:
             return None
-        parts.append((name, raw[name].semanticHash(), tuple(sorted(files))))
-    return tuple(parts)
+        folders.update(f.rpartition("/")[0] for f in files)
+        digest = hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()
+        parts.append((name, raw[name].semanticHash(), digest))
+    spark = next(iter(raw.values())).sparkSession
+    return (*parts, *(fs.stamp(spark, urllib.parse.unquote(f)) for f in sorted(folders)))
 
 
 def presence_map(raw: dict[str, DataFrame]) -> dict[dt.date, frozenset[str]]:

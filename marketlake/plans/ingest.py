@@ -53,15 +53,13 @@ def bronze_from_landed(spark: SparkSession, raw_root: str, bronze_root: str, dat
                        tables: tuple[TableContract, ...] = TABLES) -> list[bronze_ops.BronzeResult]:
     """Bronze for one landed delivery, read from its CSV files under ``raw_root``.
 
-    Each file is read as text with its contract's columns selected by name;
-    only files whose text may hold line breaks are read without splitting.
+    Each file is read as text with its contract's columns selected by name.
     """
     day = f"{raw_root}/ingestion_date={date.isoformat()}"
 
     def write(contract: TableContract):
         def run():
-            text = read_delivery_csv(spark, f"{day}/{contract.file_name}", contract,
-                                     multi_line=contract.multi_line)
+            text = read_delivery_csv(spark, f"{day}/{contract.file_name}", contract)
             return bronze_ops.write_bronze(text, contract, date, bronze_root)
         return run
     return run_all(write(c) for c in tables)
@@ -71,8 +69,8 @@ def _bronze_job(spark: SparkSession, source_dir: str, contract: TableContract) -
     layout = Layout.for_source(spark, source_dir)
     raw = read_raw(spark, source_dir, contract)
     dates = delivery_dates(raw)
-    # Rerunning a date replaces it with identical rows, so the job always rewrites.
-    run_bronze(spark, source_dir, contract, layout, dates, resume=False)
+    # A finished date of the same input files is left alone: it may be in use.
+    run_bronze(spark, source_dir, contract, layout, dates)
     out = bronze_ops.read_bronze(spark, layout.bronze, contract)
     out = out.where(F.col("ingestion_date").isin(dates))
     if contract.date_as_text:

@@ -16,17 +16,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from marketlake.session import lake_root
+from marketlake.session import lake_root, package_digest
+from marketlake.sources import fs
 
 
 @dataclass(frozen=True)
 class Layout:
     base: str
+    inputs: str = "given"  # identifies the state of the source's files, and the code
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Layout":
         """The stable work folder of jobs over ``source_dir`` (in the shared folder)."""
-        return cls(lake_root(spark, source_dir, "work"))
+        return cls(lake_root(spark, source_dir, "work"),
+                   f"{fs.stamp(spark, source_dir, deep=True)}-{package_digest()[:8]}")
 
     @property
     def lake(self) -> str:
@@ -38,7 +41,12 @@ class Layout:
 
     @property
     def bronze(self) -> str:
-        return f"{self.base}/lake/bronze"
+        """Bronze of the source as it is now.
+
+        A changed source gets a new folder, so finished dates can be trusted and
+        tables that were read before a change stay readable.
+        """
+        return f"{self.base}/{self.inputs}/lake/bronze"
 
     @property
     def staging(self) -> str:

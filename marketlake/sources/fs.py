@@ -7,6 +7,9 @@ paths, HDFS, or an object store with its connector on the classpath.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +43,23 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
                   if not dirs_only or s.isDirectory())
 
 
+def stamp(spark: SparkSession, folder: str, deep: bool = False) -> str:
+    """A digest of the names, sizes and modification times of what ``folder`` holds.
+
+    It changes when a file is replaced in place.  One listing call is made per
+    folder; ``deep`` includes all folders below.
+    """
+    fs, p = _jvm_path(spark, folder)
+    if not fs.exists(p):
+        return ""
+    jvm = spark.sparkContext._jvm
+    listing = jvm.scala.runtime.ScalaRunTime.stringOf(fs.listStatus(p))
+    facts = [(name, size or "dir", changed) for name, size, changed in re.findall(
+        r"path=([^;]+);.*?(?:length=(\d+);.*?)?modification_time=(\d+)", listing)]
+    below = [stamp(spark, name, deep) for name, size, _ in sorted(facts) if deep and size == "dir"]
+    return hashlib.sha1(repr((sorted(facts), below)).encode()).hexdigest()[:16]
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _jvm_path(spark, path)
     fs.mkdirs(p)

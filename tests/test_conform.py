@@ -68,3 +68,9 @@ def test_types(spark):
         lenient_time(F.col("v")).alias("l"))
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "double", "timestamp_ntz",
                                                                      "timestamp_ntz"]
+
+
+def test_a_trailing_line_break_is_not_part_of_a_time(spark):
+    from marketlake.functions.conform import lenient_time, strict_time
+    rows = spark.createDataFrame([("2025-01-01 10:00:00\n",), ("2025-01-01\n",), ("2025-01-01T10:00:00.5\n",)], "t string")
+    assert [tuple(r) for r in rows.select(strict_time("t"), lenient_time("t")).collect()] == [(None, None)] * 3

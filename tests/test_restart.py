@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 from marketlake.plans import analytics, ingest
 from marketlake.plans.layout import Layout
@@ -12,7 +13,9 @@ from marketlake.sources import fs
 
 def _copy_source(small, tmp_path):
     source = tmp_path / "source"
-    shutil.copytree(small, source)
+    source.mkdir()
+    for path in Path(small).glob("*.parquet"):  # contents only, as the original may be read-only
+        shutil.copyfile(path, source / path.name)
     return str(source)
 
 
@@ -54,9 +57,10 @@ def test_nightly_refresh_twice_gives_the_same_outputs(spark, small, tmp_path):
 def test_measures_reuse_published_marts_of_the_same_inputs(spark, small, tmp_path):
     import pyarrow.parquet as pq
     source = tmp_path / "source"
-    shutil.copytree(small, source, ignore=shutil.ignore_patterns("raw_orders.parquet"))
-    (source / "raw_orders.parquet").mkdir()
-    shutil.copy(f"{small}/raw_orders.parquet", source / "raw_orders.parquet" / "part-0.parquet")
+    (source / "raw_orders.parquet").mkdir(parents=True)
+    for path in Path(small).glob("*.parquet"):
+        shutil.copyfile(path, source / "raw_orders.parquet" / "part-0.parquet"
+                        if path.name == "raw_orders.parquet" else source / path.name)
     source = str(source)
     rebuilt = analytics.load_marts(spark, source)
     assert rebuilt.published == {}
@@ -70,3 +74,24 @@ def test_measures_reuse_published_marts_of_the_same_inputs(spark, small, tmp_pat
     table = pq.read_table(f"{small}/raw_orders.parquet")
     pq.write_table(table.slice(0, 0), f"{source}/raw_orders.parquet/part-1.parquet")
     assert analytics.load_marts(spark, source).published == {}
+
+
+def test_a_file_replaced_in_place_changes_every_answer(spark, small, tmp_path):
+    import pyarrow.parquet as pq
+    source = _copy_source(small, tmp_path)
+    analytics.build_star_schema(spark, source)
+    before = ingest.stg_order_items(spark, source)
+    n, gmv = before.count(), analytics.kpi_gmv_orders(spark, source).agg({"gmv": "sum"}).first()[0]
+    path = f"{source}/raw_order_items.parquet"
+    table = pq.read_table(path)
+    pq.write_table(table.slice(0, table.num_rows // 2), path)
+    assert ingest.stg_order_items(spark, source).count() < n
+    assert analytics.kpi_gmv_orders(spark, source).agg({"gmv": "sum"}).first()[0] < gmv
+
+
+def test_a_bronze_table_stays_readable_after_another_run(spark, small, tmp_path):
+    source = _copy_source(small, tmp_path)
+    first = ingest.bronze_sellers(spark, source)
+    n = first.count()
+    ingest.bronze_sellers(spark, source)
+    assert len(first.collect()) == n
