@@ -81,7 +81,9 @@ class Items:
         weight = self.weight[feature]
         first = np.cumsum(length) - length
         weight = weight / np.repeat(np.sqrt(np.add.reduceat(weight ** 2, first)), length)
-        return np.add.reduceat(basis[feature] * weight[:, None], first), weight
+        rows = basis[feature]
+        rows *= weight[:, None]
+        return np.add.reduceat(rows, first), weight
 
 
 def _frequencies(items):
@@ -89,7 +91,7 @@ def _frequencies(items):
         vocabulary, seen = frozenset(items.value.index), Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                seen.update(vocabulary & set(plain_words(text)))
+                seen.update(vocabulary.intersection(plain_words(text)))
             seen[b""] += batch.num_rows
         yield pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.binary()), "n": pa.array(seen.values(), pa.int64())})
     return work
@@ -132,10 +134,13 @@ def _parts(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[tupl
             yield part, features.flatten().to_numpy(), features.value_lengths().to_numpy()
 
 
-def _add_products(total: np.ndarray, feature: np.ndarray, weight: np.ndarray, projected: np.ndarray) -> None:
+def _add_products(total: np.ndarray, feature: np.ndarray, length: np.ndarray, weight: np.ndarray,
+                  projected: np.ndarray) -> None:
     order = np.argsort(feature, kind="stable")
     used, first = np.unique(feature[order], return_index=True)
-    total[used] += np.add.reduceat((projected * weight[:, None])[order], first)
+    rows = projected[np.repeat(np.arange(len(length)), length)[order]]
+    rows *= weight[order, None]
+    total[used] += np.add.reduceat(rows, first)
 
 
 def _gram_product(items, basis):
@@ -145,7 +150,7 @@ def _gram_product(items, basis):
         total = np.zeros(right.shape, np.float32)
         for _, feature, length in _parts(batches):
             projected, weight = block.project(feature, length, right)
-            _add_products(total, feature, weight, np.repeat(projected, length, axis=0))
+            _add_products(total, feature, length, weight, projected)
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_pydict({"feature": pa.array(used, pa.int32()), "part": pa.array(
             [total[i].tobytes() for i in used], pa.binary())})
@@ -181,7 +186,7 @@ def latent_space(passages: DataFrame, items: Items, shared, rounds: int = 2) ->
             product[row["feature"]] = np.frombuffer(row["part"], np.float32)
         scale = max(1.0, float(np.abs(product).max()))
         projected, weight = items.project(feature, length, basis)
-        _add_products(product, feature, weight, scale * np.repeat(projected, length, axis=0))
+        _add_products(product, feature, length, weight, scale * projected)
         basis = np.linalg.qr(product)[0].astype(np.float32)
     return basis
 
