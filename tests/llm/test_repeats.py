@@ -14,7 +14,7 @@ from marketlake.llm.suffixes import remove_repeated_strings, suffix_ranks
 from tests.llm.samples import frame, odd_rows
 
 
-def _expected(sequences, width, keep_first=False):
+def _expected(sequences, width):
     seen = Counter(tuple(s[i:i + width]) for s in sequences for i in range(len(s) - width + 1))
     out = []
     for s in sequences:
