@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from marketlake.plans import analytics, changes, files, ingest, quality
+from marketlake.plans import analytics, changes, files, ingest, quality, questions
 from marketlake.session import build_session
 
-MODULES = (ingest, analytics, quality, files, changes)
+MODULES = (ingest, analytics, questions, quality, files, changes)
 
 
 def find_job(name: str):

@@ -149,6 +149,14 @@ CATEGORY_TRANSLATION = TableContract(
     fields=_fields(("product_category_name", "text"), ("product_category_name_english", "text")),
     key=("product_category_name",))
 
+# Points of zip prefixes.  A point is repeated for many addresses, so there is no key.
+GEOLOCATION = TableContract(
+    table="geolocation", raw="raw_geolocation", file_name="geolocation.csv", bronze="geolocation",
+    fields=_fields(
+        ("geolocation_zip_code_prefix", "int"), ("geolocation_lat", "double"), ("geolocation_lng", "double"),
+        ("geolocation_city", "text"), ("geolocation_state", "text")),
+    key=())
+
 # The eight data tables of a delivery, in report order.
 TABLES: tuple[TableContract, ...] = (
     ORDERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS,
@@ -158,7 +166,7 @@ BY_NAME = {c.table: c for c in TABLES}
 BY_RAW = {c.raw: c for c in TABLES}
 
 # Files a complete delivery holds: the eight data tables plus geolocation,
-# which is landed but not modelled.
+# which has bronze but no staging table.
 EXPECTED_FILES: tuple[str, ...] = (
     "orders.csv", "order_items.csv", "order_payments.csv", "order_reviews.csv",
     "customers.csv", "sellers.csv", "products.csv", "product_category_translation.csv",

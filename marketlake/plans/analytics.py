@@ -132,6 +132,18 @@ def save_star_schema(spark: SparkSession, layout: Layout, date: dt.date, marts:
     return [(n, date, rows) for n, _, rows in saved]
 
 
+def publish_star_schema(spark: SparkSession, layout: Layout, date: dt.date, snap: mart_ops.Snapshot,
+                        key: str | None = None) -> list[tuple[str, dt.date, int]]:
+    """Build the six marts of a snapshot and publish them (see ``save_star_schema``)."""
+    kept = mart_ops.kept_orders(snap).checkpoint(eager=True)
+    items = mart_ops.fact_order_items(snap, kept).checkpoint(eager=True)
+    marts = mart_ops.Marts(
+        dim_customer=mart_ops.dim_customer(snap), dim_seller=mart_ops.dim_seller(snap),
+        dim_product=mart_ops.dim_product(snap), dim_calendar=mart_ops.dim_calendar(kept),
+        fact_order_items=items, fact_orders=mart_ops.fact_orders(snap, kept, items))
+    return save_star_schema(spark, layout, date, marts, key)
+
+
 def build_star_schema(spark: SparkSession, source_dir: str, date: dt.date | None = None) -> DataFrame:
     """Build and publish the four dimensions and two facts; report their row counts.
 
@@ -139,13 +151,7 @@ def build_star_schema(spark: SparkSession, source_dir: str, date: dt.date | None
     """
     layout = Layout.for_source(spark, source_dir)
     date, snap = load_snapshot(spark, source_dir, date)
-    kept = mart_ops.kept_orders(snap).checkpoint(eager=True)
-    items = mart_ops.fact_order_items(snap, kept).checkpoint(eager=True)
-    marts = mart_ops.Marts(
-        dim_customer=mart_ops.dim_customer(snap), dim_seller=mart_ops.dim_seller(snap),
-        dim_product=mart_ops.dim_product(snap), dim_calendar=mart_ops.dim_calendar(kept),
-        fact_order_items=items, fact_orders=mart_ops.fact_orders(snap, kept, items))
-    rows = save_star_schema(spark, layout, date, marts, inputs_key(spark, source_dir, date))
+    rows = publish_star_schema(spark, layout, date, snap, inputs_key(spark, source_dir, date))
     return spark.createDataFrame(rows, MART_REPORT)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.contracts import (BY_NAME, CATEGORY_TRANSLATION, CUSTOMERS, ORDER_ITEMS,
+from marketlake.contracts import (BY_NAME, CATEGORY_TRANSLATION, CUSTOMERS, GEOLOCATION, ORDER_ITEMS,
                                   ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS, PRODUCTS, SELLERS,
                                   TABLES, TableContract)
 from marketlake.operators import bronze as bronze_ops
@@ -118,6 +118,11 @@ def bronze_category_translation(spark: SparkSession, source_dir: str) -> DataFra
     return _bronze_job(spark, source_dir, CATEGORY_TRANSLATION)
 
 
+def bronze_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points of zip prefixes typed: the prefix as int, coordinates as doubles, all rows kept."""
+    return _bronze_job(spark, source_dir, GEOLOCATION)
+
+
 def bronze_counts(spark: SparkSession, layout: Layout, contract: TableContract) -> DataFrame:
     """(table_name, ingestion_date, rows_written) read back from finished bronze folders."""
     df = bronze_ops.read_bronze(spark, layout.bronze, contract)
@@ -286,6 +291,7 @@ BRONZE_CUSTOMERS_SQL = bronze_sql(CUSTOMERS)
 BRONZE_SELLERS_SQL = bronze_sql(SELLERS)
 BRONZE_PRODUCTS_SQL = bronze_sql(PRODUCTS)
 BRONZE_CATEGORY_TRANSLATION_SQL = bronze_sql(CATEGORY_TRANSLATION)
+BRONZE_GEOLOCATION_SQL = bronze_sql(GEOLOCATION)
 
 STG_ORDERS_SQL = staging_sql(ORDERS)
 STG_ORDER_ITEMS_SQL = staging_sql(ORDER_ITEMS)
