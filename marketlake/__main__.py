@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from marketlake.plans import analytics, changes, files, ingest, quality, questions
+from marketlake.plans import analytics, changes, files, ingest, quality, questions, rows
 from marketlake.session import build_session
 
 MODULES = (ingest, analytics, questions, quality, files, changes)

@@ -20,10 +20,11 @@ from marketlake.contracts import (BY_NAME, CATEGORY_TRANSLATION, CUSTOMERS, GEOL
                                   TABLES, TableContract)
 from marketlake.operators import bronze as bronze_ops
 from marketlake.operators import staging as staging_ops
+from marketlake.operators.reports import read_reports, report_name, save_report
 from marketlake.plans import delivery
 from marketlake.plans.concurrency import run_all
 from marketlake.plans.layout import Layout
-from marketlake.sources import lake
+from marketlake.sources import fs, lake
 from marketlake.sources.csv import read_delivery_csv
 from marketlake.sources.tables import read_all_raw, read_raw
 from marketlake.functions import conform_sql as csql
@@ -44,8 +45,12 @@ def run_bronze(spark: SparkSession, source_dir: str, contract: TableContract, la
             if not (resume and lake.snapshot_done(spark, root, d))]
 
     def write(date: dt.date):
-        day = raw.where(F.col("ingestion_date") == F.lit(date))
-        return lambda: bronze_ops.write_bronze(day, contract, date, layout.bronze)
+        def run():
+            day = raw.where(F.col("ingestion_date") == F.lit(date))
+            done = bronze_ops.write_bronze(day, contract, date, layout.bronze)
+            save_report(spark, layout.reports, "bronze", contract.table, date, done.rows_read, done.rows_written)
+            return done
+        return run
     return run_all(write(d) for d in todo)
 
 
@@ -174,6 +179,8 @@ def stage_tables(spark: SparkSession, source_dir: str, tables: tuple[TableContra
     versions = run_all(load(c) for c in tables)
     lake.publish(spark, layout.staging, {v.table: v.path for v in versions},
                  database=staging_ops.STAGING_DATABASE)
+    for v in versions:  # a staging load keeps every bronze row
+        save_report(spark, layout.reports, "staging", v.table, date, v.rows_loaded, v.rows_loaded, **v.details)
     return date, versions
 
 
@@ -242,6 +249,38 @@ def stage_delivery(spark: SparkSession, source_dir: str, requested=None) -> Data
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def _report_missing(spark: SparkSession, source_dir: str, layout: Layout,
+                    loads: list[tuple[TableContract, dt.date]]) -> None:
+    """Count bronze again where a run stopped between writing a date and reporting it."""
+    names = fs.list_names(spark, layout.reports)
+
+    def count(contract: TableContract, date: dt.date):
+        def run():
+            save_report(spark, layout.reports, "bronze", contract.table, date,
+                        read_raw(spark, source_dir, contract, date).count(),
+                        bronze_ops.read_bronze(spark, layout.bronze, contract, date).count())
+        return run
+    run_all(count(c, d) for c, d in loads
+            if not any(n.startswith(report_name("bronze", c.table, d)) for n in names))
+
+
+def load_report_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every table's deliveries into bronze and staging; return the report of each load.
+
+    Dates go from old to new, so staging ends with the newest rows of each table.  Bronze dates
+    that are finished keep their report.
+    """
+    layout = Layout.for_source(spark, source_dir)
+    present = delivery.presence_map(read_all_raw(spark, source_dir))
+    for date in sorted(present):
+        stage_tables(spark, source_dir, tuple(c for c in TABLES if c.table in present[date]), date)
+    loads = [(c, d) for d in sorted(present) for c in TABLES if c.table in present[d]]
+    _report_missing(spark, source_dir, layout, loads)
+    wanted = [f"{c.table} {d}" for c, d in loads]
+    return read_reports(spark, layout.reports).where(
+        F.concat_ws(" ", "table_name", "ingestion_date").isin(wanted))
+
+
 def resolve_latest_ingestion_date(spark: SparkSession, source_dir: str, requested=None) -> DataFrame:
     """The caller's date if given, else the latest complete delivery."""
     return delivery.resolution_report(spark, read_all_raw(spark, source_dir), requested)
@@ -324,3 +363,20 @@ STAGE_DELIVERY_SQL = star_query(" UNION ALL ".join(
 RESOLVE_LATEST_INGESTION_DATE_SQL = star_query(
     f"SELECT CAST(NULL AS DATE) AS requested, d AS resolved_date, {len(TABLES)} AS n_tables, "
     f"TRUE AS is_complete FROM latest")
+
+
+def _load_reports(contract: TableContract) -> str:
+    kept = f"count(*) FILTER (WHERE {_PURCHASE} IS NOT NULL)" if contract is ORDERS else "count(*)"
+    if contract is ORDERS:
+        details = f"CAST(0 AS BIGINT), CAST(0 AS BIGINT), min({_PURCHASE}), max({_PURCHASE})"
+    else:
+        details = "NULL, NULL, NULL, NULL"
+    return (f"SELECT 'bronze' AS stage, '{contract.table}' AS table_name, ingestion_date, count(*) AS rows_read, "
+            f"{kept} AS rows_written, count(*) - {kept} AS rows_dropped, CAST(NULL AS BIGINT) AS year_nulls, "
+            "CAST(NULL AS BIGINT) AS month_nulls, CAST(NULL AS TIMESTAMP) AS min_purchase_ts, "
+            f"CAST(NULL AS TIMESTAMP) AS max_purchase_ts FROM {contract.raw} GROUP BY ingestion_date UNION ALL "
+            f"SELECT 'staging', '{contract.table}', ingestion_date, {kept}, {kept}, 0, {details} "
+            f"FROM {contract.raw} GROUP BY ingestion_date")
+
+
+LOAD_REPORT_HISTORY_SQL = " UNION ALL ".join(map(_load_reports, TABLES))

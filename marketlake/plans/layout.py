@@ -48,6 +48,11 @@ class Layout:
         """
         return f"{self.base}/{self.inputs}/lake/bronze"
 
+    @property
+    def reports(self) -> str:
+        """Reports of the loads from the source as it is now."""
+        return f"{self.base}/{self.inputs}/reports"
+
     @property
     def staging(self) -> str:
         return f"{self.base}/warehouse/stg"
