@@ -17,7 +17,7 @@ import sys
 from marketlake.plans import analytics, changes, files, ingest, quality, questions, rows
 from marketlake.session import build_session
 
-MODULES = (ingest, analytics, questions, quality, files, changes)
+MODULES = (ingest, analytics, questions, quality, rows, files, changes)
 
 
 def find_job(name: str):
