@@ -23,12 +23,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: the one with the least id.
 
-    Of rows that repeat an id one stays; rows without an id cannot be told apart and go.
+    Rows are told apart by id and text, so ids may be missing or repeated.  A row without an
+    id stays if no other of its group has one.
     """
-    first = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    keyed = docs.withColumn("row_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", no_id).alias("id"),
+        F.md5(F.coalesce("text", F.lit(""))).alias("text")))
+    first = near_duplicate_groups(keyed, id_col="row_key").filter("doc_id = component_id").select(
+        F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
