@@ -10,7 +10,6 @@ replays safe.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -56,10 +55,12 @@ def change_capture(raw_orders: DataFrame) -> DataFrame:
         F.col("_prev.order_status").alias("old_status"), F.col("order_status").alias("new_status"))
 
 
-def delivery_rows(reduced: DataFrame, date: dt.date) -> DataFrame:
-    """Reduced rows of one delivery shaped like the current-orders table."""
-    return reduced.where(F.col("ingestion_date") == F.lit(date)).select(
-        *ORDER_VALUES, F.lit(date).alias("first_ingestion_date"), F.lit(date).alias("last_ingestion_date"))
+def delivered_orders(reduced: DataFrame) -> DataFrame:
+    """Reduced rows of any deliveries shaped like the current-orders table: one row per order."""
+    newest = F.max(F.struct("ingestion_date", *ORDER_VALUES[1:])).alias("_newest")
+    rows = reduced.groupBy("order_id").agg(newest, F.min("ingestion_date").alias("first_ingestion_date"))
+    return rows.select("order_id", *[F.col(f"_newest.{c}").alias(c) for c in ORDER_VALUES[1:]],
+                       "first_ingestion_date", F.col("_newest.ingestion_date").alias("last_ingestion_date"))
 
 
 def merge_orders(current: DataFrame | None, delta: DataFrame) -> DataFrame:

@@ -94,8 +94,12 @@ def kept_orders(snap: Snapshot) -> DataFrame:
 
 def fact_order_items(snap: Snapshot, kept: DataFrame | None = None) -> DataFrame:
     """One row per item line (order_id, conformed item number) of a kept order."""
-    kept = kept_orders(snap) if kept is None else kept
-    items = snap.order_items.withColumn("_item_no", conform_int("order_item_id"))
+    return item_facts(kept_orders(snap) if kept is None else kept, snap.order_items)
+
+
+def item_facts(kept: DataFrame, raw_items: DataFrame) -> DataFrame:
+    """The item fact of the given orders; items of other orders are left out."""
+    items = raw_items.withColumn("_item_no", conform_int("order_item_id"))
     others = ["product_id", "seller_id", "shipping_limit_date", "price", "freight_value",
               "order_item_id"]
     best = greatest_per_key(items, ["order_id", "_item_no"], others)
@@ -123,9 +127,12 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
 
 def review_totals(reviews: DataFrame) -> DataFrame:
-    """Per order: count and sum of scores 1..5 over distinct (review_id, order_id)."""
-    others = [c for c in reviews.columns if c not in ("review_id", "order_id", "ingestion_date")]
-    one = greatest_per_key(reviews, ["review_id", "order_id"], others)
+    """Per order: count and sum of scores 1..5 over distinct (review_id, order_id).
+
+    Among repeats the row with the greatest raw text counts.  The score is compared
+    first, so its maximum is all that is needed of these rows.
+    """
+    one = reviews.groupBy("review_id", "order_id").agg(F.max("review_score").alias("review_score"))
     scored = one.withColumn("_score", conform_int("review_score")).where(F.col("_score").between(1, 5))
     return scored.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("review_count"),
@@ -137,6 +144,11 @@ def fact_orders(snap: Snapshot, kept: DataFrame | None = None,
     """One row per kept order with item, payment and review totals, lead and delay days."""
     kept = kept_orders(snap) if kept is None else kept
     items = fact_order_items(snap, kept) if items is None else items
+    return order_facts(kept, items, snap.order_payments, snap.order_reviews)
+
+
+def order_facts(kept: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The order fact from orders, their item facts, and raw payments and reviews."""
     item_totals = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         _money_sum("price").alias("items_price"),
@@ -146,8 +158,8 @@ def fact_orders(snap: Snapshot, kept: DataFrame | None = None,
     delay = F.datediff(F.to_date("delivered_ts"), F.to_date("estimated_ts"))
     return (kept
             .join(item_totals, "order_id", "left")
-            .join(payment_totals(snap.order_payments), "order_id", "left")
-            .join(review_totals(snap.order_reviews), "order_id", "left")
+            .join(payment_totals(payments), "order_id", "left")
+            .join(review_totals(reviews), "order_id", "left")
             .select(
                 "order_id", "customer_id",
                 normalize_status("order_status").alias("order_status"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.contracts import ORDERS
 from marketlake.operators import changes
-from marketlake.plans.ingest import delivery_dates
 from marketlake.plans.layout import Layout
-from marketlake.sources import lake
+from marketlake.sources.buckets import BucketedArea, delivery_digests
 from marketlake.sources.tables import read_table
 from marketlake.functions.conform_sql import strict_time
 from marketlake.operators.marts_sql import reduced_orders
@@ -28,35 +30,44 @@ def orders_change_capture(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.change_capture(read_table(spark, source_dir, ORDERS.raw))
 
 
-def merge_order_deliveries(spark: SparkSession, raw_orders: DataFrame, state_root: str) -> DataFrame:
+def deliveries_to_apply(area: BucketedArea, digests: dict[str, str]) -> list[list[str]]:
+    """Which deliveries to merge next, as batches in date order.
+
+    Deliveries already merged are skipped while their rows are the same.  If one of
+    them has changed or is gone, the area starts from nothing, and all deliveries are
+    merged in one batch, so that readers never see less than a whole state.
+    """
+    applied = area.meta.get("deliveries", {})
+    if all(digests.get(date) == digest for date, digest in applied.items()):
+        return [[date] for date in sorted(digests) if date not in applied]
+    area.forget()
+    return [sorted(digests)]
+
+
+def merge_order_deliveries(spark: SparkSession, raw_orders: DataFrame, state_root: str,
+                           buckets: int | None = None) -> DataFrame:
     """Merge every delivery not merged yet into the current-orders table, in date order.
 
-    Each merge writes a new version and publishes it together with the list of
-    merged dates, so a stop between deliveries resumes after the last one
-    published, and readers always see a whole table.
+    A merge rewrites only the buckets that its orders fall into.  It is published
+    together with the digests of the merged deliveries, so a stop between
+    deliveries resumes after the last one published, and readers always see a whole table.
     """
+    area = BucketedArea(spark, state_root, "order_id", buckets)
+    digests = delivery_digests(raw_orders.select(*ORDERS.source_columns, "ingestion_date"))
     reduced = changes.reduced_deliveries(raw_orders)
-    manifest = lake.current_manifest(spark, state_root)
-    merged = list(manifest["meta"].get("merged_dates", []))
-    for date in delivery_dates(raw_orders):
-        if date.isoformat() in merged:
-            continue
-        current = (lake.read_current(spark, state_root, CURRENT_ORDERS, CURRENT_SCHEMA)
-                   if CURRENT_ORDERS in lake.current_versions(spark, state_root) else None)
-        table = changes.merge_orders(current, changes.delivery_rows(reduced, date))
-        path = lake.write_version(table, state_root, CURRENT_ORDERS)
-        merged.append(date.isoformat())
-        lake.publish(spark, state_root, {CURRENT_ORDERS: path}, meta={"merged_dates": merged})
-    if CURRENT_ORDERS not in lake.current_versions(spark, state_root):
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return lake.read_current(spark, state_root, CURRENT_ORDERS, CURRENT_SCHEMA)
+    for dates in deliveries_to_apply(area, digests):
+        delta = changes.delivered_orders(reduced.where(F.col("ingestion_date").isin([dt.date.fromisoformat(d) for d in dates])))
+        touched = area.buckets_of(delta)
+        area.replace(CURRENT_ORDERS, changes.merge_orders(area.read(CURRENT_ORDERS, touched), delta), touched)
+        area.publish(deliveries=area.meta.get("deliveries", {}) | {d: digests[d] for d in dates})
+    current = area.read(CURRENT_ORDERS)
+    return spark.createDataFrame([], CURRENT_SCHEMA) if current is None else current
 
 
 def orders_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current orders table after merging every delivery, newest delivery winning."""
     layout = Layout.for_source(spark, source_dir)
-    return merge_order_deliveries(spark, read_table(spark, source_dir, ORDERS.raw),
-                                  layout.state("orders_upsert"))
+    return merge_order_deliveries(spark, read_table(spark, source_dir, ORDERS.raw), layout.state("current_orders"))
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

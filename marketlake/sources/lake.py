@@ -153,17 +153,22 @@ def publish(spark: SparkSession, area_root: str, locations: dict[str, str],
     tables.update(locations)
     merged_meta = dict(previous["meta"])
     merged_meta.update(meta or {})
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    body = json.dumps({"published_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-                       "tables": tables, "meta": merged_meta}, sort_keys=True)
-    fs.mkdirs(spark, f"{area_root}/{MANIFESTS}")
-    fs.write_text(spark, f"{area_root}/{MANIFESTS}/{stamp}.json", body)
+    write_manifest(spark, area_root, tables, merged_meta)
     if database:
         for table, path in locations.items():
             register(spark, database, table, path)
     return tables
 
 
+def write_manifest(spark: SparkSession, area_root: str, tables: dict, meta: dict) -> None:
+    """Switch an area to ``tables`` and ``meta`` with one file that appears whole."""
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    body = json.dumps({"published_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+                       "tables": tables, "meta": meta}, sort_keys=True)
+    fs.mkdirs(spark, f"{area_root}/{MANIFESTS}")
+    fs.write_text(spark, f"{area_root}/{MANIFESTS}/{stamp}.json", body)
+
+
 def register(spark: SparkSession, database: str, table: str, path: str) -> None:
     """Point catalog table ``database.table`` at ``path`` (an external Parquet table)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -4,8 +4,8 @@ Deliveries land as Parquet files of raw order text (plus ``ingestion_date``)
 in a folder; the stream reads them with a declared schema, one file per
 micro-batch.  State is a streaming aggregation keyed by ``order_id`` kept in
 Spark's checkpointed state store; each micro-batch emits the orders whose
-state changed (update mode) and ``foreachBatch`` writes them into a versioned
-target table.
+state changed (update mode) and ``foreachBatch`` merges them into the buckets of
+the target table that they fall into.
 
 Exactly once: the checkpoint records which files each batch read; a batch
 replayed after a restart carries the same id, and the sink skips ids it has
@@ -22,6 +22,7 @@ from marketlake.contracts import ORDERS
 from marketlake.functions.conform import strict_time
 from marketlake.operators import changes
 from marketlake.sources import lake
+from marketlake.sources.buckets import BucketedArea
 
 CURRENT_ORDERS = "orders_current"
 FIRST_PURCHASE = "order_first_purchase"
@@ -59,17 +60,17 @@ def first_purchase_state(stream: DataFrame) -> DataFrame:
 
 
 def upsert_sink(target_root: str, table: str, key: str = "order_id"):
-    """A ``foreachBatch`` function replacing rows by key in a versioned table."""
+    """A ``foreachBatch`` function replacing rows by key, in the buckets that the batch touches."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        manifest = lake.current_manifest(spark, target_root)
-        if batch_id <= manifest["meta"].get("last_batch_id", -1):
+        area = BucketedArea(batch.sparkSession, target_root, key)
+        if batch_id <= area.meta.get("last_batch_id", -1):
             return
-        current = (lake.read_current(spark, target_root, table)
-                   if table in manifest["tables"] else None)
-        merged = changes.replace_by_key(current, batch, key)
-        path = lake.write_version(merged, target_root, table)
-        lake.publish(spark, target_root, {table: path}, meta={"last_batch_id": batch_id})
+        # Saved first, as the batch is read for its buckets, its keys and its rows.
+        path = lake.write_version(batch, target_root, f"{table}_batches")
+        rows = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        touched = area.buckets_of(rows)
+        area.replace(table, changes.replace_by_key(area.read(table, touched), rows, key), touched)
+        area.publish(last_batch_id=batch_id)
     return write
 
 
@@ -86,13 +87,13 @@ def ingest_orders(spark: SparkSession, landing_dir: str, work_dir: str) -> DataF
     """Process every landed delivery and return the current orders table."""
     state = current_order_state(read_deliveries(spark, landing_dir))
     run_until_caught_up(state, f"{work_dir}/target", CURRENT_ORDERS, f"{work_dir}/checkpoint")
-    return lake.read_current(spark, f"{work_dir}/target", CURRENT_ORDERS)
+    return BucketedArea(spark, f"{work_dir}/target", "order_id").read(CURRENT_ORDERS)
 
 
 def orders_by_day(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
     """Distinct orders per purchase day, each order on the day of its earliest purchase time."""
     state = first_purchase_state(read_deliveries(spark, landing_dir))
     run_until_caught_up(state, f"{work_dir}/target", FIRST_PURCHASE, f"{work_dir}/checkpoint")
-    firsts = lake.read_current(spark, f"{work_dir}/target", FIRST_PURCHASE)
+    firsts = BucketedArea(spark, f"{work_dir}/target", "order_id").read(FIRST_PURCHASE)
     return (firsts.groupBy(F.to_date("first_purchase_ts").alias("purchase_date"))
             .agg(F.count(F.lit(1)).alias("n_orders")))
