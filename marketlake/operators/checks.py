@@ -8,6 +8,8 @@ into one row per column with ``stack``.  Tables are combined with
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -165,31 +167,39 @@ def preview_rows(df: DataFrame, first: list[str], n: int = 5) -> DataFrame:
 
 # ----------------------------------------------------------- mart tests
 
-def _rule(name: str, violations: Column | DataFrame, source: DataFrame | None = None) -> DataFrame:
-    if isinstance(violations, DataFrame):
-        return violations.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("rule"), "violations")
-    return source.agg(violations.cast("long").alias("violations")).select(
-        F.lit(name).alias("rule"), "violations")
+@dataclass(frozen=True)
+class TableRules:
+    """What must hold for the rows of a table; each rule bears the name ``<table>.<column>_<kind>``."""
+
+    table: str
+    unique: str | None = None
+    not_null: tuple[str, ...] = ()
+    accepted: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    relationship: Mapping[str, DataFrame] = field(default_factory=dict)  # column -> table whose column of that name has it
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        """``rule, violations`` for every rule, all counted in one pass over the rows."""
+        found = {f"{c}_not_null": F.col(c).isNull() for c in self.not_null}
+        found |= {f"{c}_accepted": F.col(c).isNull() | ~F.col(c).isin(*values) for c, values in self.accepted.items()}
+        for c, parent in self.relationship.items():
+            rows = rows.join(parent.select(c, F.lit(True).alias(f"_{c}")).distinct(), c, "left")
+            found[f"{c}_relationship"] = F.col(f"_{c}").isNull()
+        counts = [F.count_if(bad).alias(name) for name, bad in found.items()]
+        if self.unique:  # the rows of a key are counted first, together with their other violations
+            name = f"{self.unique}_unique"
+            rows = rows.groupBy(self.unique).agg((F.count(F.lit(1)) > 1).alias(name), *counts)
+            counts = [F.count_if(name).alias(name), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in found)]
+            found = {name: None, **found}
+        pairs = [F.struct(F.lit(f"{self.table}.{c}").alias("rule"), F.col(c).cast("long").alias("violations")) for c in found]
+        return rows.agg(*counts).select(F.inline(F.array(*pairs)))
 
 
 def mart_data_tests(fact_orders: DataFrame, fact_order_items: DataFrame, dim_customer: DataFrame,
                     dim_seller: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Violations per rule: not null, unique, accepted values and relationships."""
-    fo, fi = fact_orders, fact_order_items
-    status = F.col("order_status")
-    repeated = fo.groupBy("order_id").count().where(F.col("count") > 1)
-    no_customer = fo.join(dim_customer.select("customer_id"), "customer_id", "left_anti")
-    no_product = fi.join(dim_product.select("product_id"), "product_id", "left_anti")
-    no_seller = fi.join(dim_seller.select("seller_id"), "seller_id", "left_anti")
     return _union([
-        _rule("fact_orders.order_id_unique", repeated),
-        _rule("fact_orders.purchase_ts_not_null", F.count_if(F.col("purchase_ts").isNull()), fo),
-        _rule("fact_orders.order_status_accepted",
-              F.count_if(status.isNull() | ~status.isin(*ORDER_STATUSES)), fo),
-        _rule("fact_orders.customer_id_relationship", no_customer),
-        _rule("fact_order_items.product_id_relationship", no_product),
-        _rule("fact_order_items.seller_id_relationship", no_seller),
-        _rule("fact_order_items.price_not_null", F.count_if(F.col("price").isNull()), fi),
-        _rule("dim_customer.region_not_null", F.count_if(F.col("region").isNull()), dim_customer),
-    ])
+        TableRules("fact_orders", unique="order_id", not_null=("purchase_ts",), accepted={"order_status": ORDER_STATUSES},
+                   relationship={"customer_id": dim_customer}).violations(fact_orders),
+        TableRules("fact_order_items", not_null=("price",),
+                   relationship={"product_id": dim_product, "seller_id": dim_seller}).violations(fact_order_items),
+        TableRules("dim_customer", not_null=("region",)).violations(dim_customer)])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.conform import conform_int
 from marketlake.operators.marts import greatest_per_key, item_facts, order_facts
@@ -51,3 +52,25 @@ def facts(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: Dat
     lines = item_facts(kept, items)
     dates = orders.select("order_id", "last_ingestion_date")
     return lines, order_facts(kept, lines, payments, reviews).join(dates, "order_id")
+
+
+_FIGURES = {"n_orders": T.LongType(), "gmv": T.DecimalType(18, 2), "n_late": T.LongType()}
+MONTHLY_CHANGES = [T.StructField("purchase_month", T.DateType()), *(T.StructField(c, t) for c, t in _FIGURES.items())]
+
+
+def monthly_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """By how much each month's orders, sales and late orders grew, from the order facts that changed."""
+    signed = lambda facts, sign: facts.select(
+        "purchase_month", F.lit(sign).alias("n_orders"), (sign * F.col("items_price")).alias("gmv"),
+        F.when(F.col("is_late"), sign).otherwise(0).alias("n_late"))
+    rows = signed(after, 1) if before is None else signed(after, 1).unionByName(signed(before, -1))
+    sums = rows.groupBy("purchase_month").agg(*(F.sum(c).cast(t).alias(c) for c, t in _FIGURES.items()))
+    return sums.where(" or ".join(f"{c} <> 0" for c in _FIGURES))
+
+
+def figures_over_time(changes: DataFrame) -> DataFrame:
+    """The figures after each delivery that changed a month, and those before it, from all its changes so far."""
+    so_far = Window.partitionBy("purchase_month").orderBy("ingestion_date")
+    new = {c: F.sum(c).over(so_far).cast(t) for c, t in _FIGURES.items()}
+    return changes.select("ingestion_date", "purchase_month", *(v.alias(c) for c, v in new.items()),
+                          *((v - F.col(c)).cast(_FIGURES[c]).alias(f"old_{c}") for c, v in new.items()))

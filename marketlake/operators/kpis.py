@@ -21,6 +21,8 @@ whose number is bounded by the domain (regions, categories, payment types).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,41 +170,51 @@ def revenue_vs_satisfaction(m: Marts, k: int = 10) -> DataFrame:
 
 
 def review_drivers(m: Marts) -> DataFrame:
-    """Mean score per band of freight and of lead days, and each driver's correlation."""
-    reviewed = m.fact_orders.where(F.col("review_count") > 0).withColumn(
-        "score", F.col("review_sum") / F.col("review_count"))
-    freight = reviewed.select(
-        F.lit("freight").alias("driver"), F.col("items_freight").cast("double").alias("value"),
-        F.least(F.floor(F.col("items_freight") / 10), F.lit(10)).cast("int").alias("band"),
-        "score", "review_sum", "review_count")
-    lead = reviewed.where(F.col("lead_days").isNotNull()).select(
-        F.lit("lead_days").alias("driver"), F.col("lead_days").cast("double").alias("value"),
-        F.least(F.floor(F.col("lead_days") / 5), F.lit(8)).cast("int").alias("band"),
-        "score", "review_sum", "review_count")
-    long = freight.unionByName(lead)
-    bands = long.groupBy("driver", "band").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        _ratio(F.sum("review_sum"), F.sum("review_count")).alias("avg_score"))
-    # Pearson correlation as covariance over the product of deviations; NULL
-    # (not an error) when either side is constant.
-    corr = long.groupBy("driver").agg(
-        F.round(F.try_divide(F.covar_samp("value", "score"),
-                             F.stddev_samp("value") * F.stddev_samp("score")), 6).alias("corr"))
-    return bands.join(corr, "driver", "left")
+    """Mean score per band of freight and of lead days, and each driver's correlation.
+
+    The order facts are read once.  Sums, squares and products per band are enough for the
+    correlation over all bands of a driver.
+    """
+    driver = lambda name, value, width, most: F.struct(
+        F.lit(name).alias("driver"), F.col(value).cast("double").alias("value"),
+        F.least(F.floor(F.col(value) / width), F.lit(most)).cast("int").alias("band"))
+    rows = m.fact_orders.where(F.col("review_count") > 0).select(
+        (F.col("review_sum") / F.col("review_count")).alias("score"), "review_sum", "review_count",
+        F.explode(F.array(driver("freight", "items_freight", 10, 10), driver("lead_days", "lead_days", 5, 8))).alias("d"))
+    v, s = F.col("d.value"), F.col("score") - 3  # near the middle of the scale, so that squares stay small
+    bands = rows.where(v.isNotNull()).groupBy("d.driver", "d.band").agg(
+        F.count(F.lit(1)).alias("n_orders"), _ratio(F.sum("review_sum"), F.sum("review_count")).alias("avg_score"),
+        *(F.sum(x).alias(name) for name, x in {"v": v, "s": s, "vv": v * v, "ss": s * s, "vs": v * s}.items()),
+        F.min(v).alias("v0"), F.max(v).alias("v1"), F.min(s).alias("s0"), F.max(s).alias("s1"))
+    whole = Window.partitionBy("driver")
+    n, total = F.sum("n_orders").over(whole), lambda c: F.sum(c).over(whole)
+    spread = lambda a, b: total(a + b) - total(a) * total(b) / n
+    varies = (F.min("v0").over(whole) < F.max("v1").over(whole)) & (F.min("s0").over(whole) < F.max("s1").over(whole))
+    corr = F.when(varies, F.round(F.try_divide(spread("v", "s"), F.sqrt(spread("v", "v") * spread("s", "s"))), 6))
+    return bands.select("driver", "band", "n_orders", "avg_score", corr.alias("corr"))
 
 
 def performance_over_time(m: Marts) -> DataFrame:
-    """Monthly GMV and orders at detail, state and overall level, with the previous month."""
-    items = items_enriched(m)
+    """Monthly GMV and orders at detail, state and overall level, with the previous month.
+
+    Items are reduced to one row per order and category.  As an order has one customer,
+    orders per state and overall are counted on rows that stand for whole orders.
+    """
     keys = ["purchase_month", "state", "city", "category"]
-    grouped = (items.groupingSets([keys, ["purchase_month", "state"], ["purchase_month"]], *keys)
-               .agg(_gmv().alias("gmv"), F.count_distinct("order_id").alias("n_orders"),
-                    F.grouping_id().alias("_gid")))
-    level = (F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 3, "state")
-             .otherwise("all"))
+    total = F.sum("gmv").try_cast(MONEY).alias("gmv")
+    of_order = ["order_id", "purchase_month", "customer_id"]
+    parts = with_category(m, m.fact_order_items).groupBy(*of_order, "category").agg(_gmv().alias("gmv"))
+    place = m.dim_customer.select("customer_id", "state", "city")
+    detail = parts.join(place, "customer_id", "left").groupBy(*keys).agg(total, F.count(F.lit(1)).alias("n_orders"))
+    states = parts.groupBy(*of_order).agg(total).join(place, "customer_id", "left").groupBy("purchase_month", "state").agg(
+        total, F.count(F.lit(1)).alias("n_orders"))
+    everything = states.groupBy("purchase_month").agg(total, F.sum("n_orders").alias("n_orders"))
+    levels = {"detail": detail, "state": states, "all": everything}
+    grouped = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                     [rows.withColumn("level", F.lit(level)) for level, rows in levels.items()])
     month_index = F.year("purchase_month") * 12 + F.month("purchase_month")
     series = Window.partitionBy("level", "state", "city", "category").orderBy("_m").rangeBetween(-1, -1)
-    return (grouped.withColumn("level", level).withColumn("_m", month_index)
+    return (grouped.withColumn("_m", month_index)
             .withColumn("prev_gmv", F.max("gmv").over(series))
             .withColumn("gmv_change", (F.col("gmv") - F.col("prev_gmv")).try_cast(MONEY))
             .select("level", *keys, "gmv", "n_orders", "prev_gmv", "gmv_change"))

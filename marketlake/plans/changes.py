@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +31,25 @@ def orders_change_capture(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.change_capture(read_table(spark, source_dir, ORDERS.raw))
 
 
-def deliveries_to_apply(area: BucketedArea, digests: dict[str, str]) -> list[list[str]]:
-    """Which deliveries to merge next, as batches in date order.
+def deliveries_to_apply(area: BucketedArea, digests: dict[str, str]) -> Iterator[dt.date]:
+    """The deliveries to merge next, in date order; each is published when the caller asks for the next.
 
     Deliveries already merged are skipped while their rows are the same.  If one of
-    them has changed or is gone, the area starts from nothing, and all deliveries are
-    merged in one batch, so that readers never see less than a whole state.
+    them has changed or is gone, the area starts from nothing and is only
+    published after the last delivery, so that readers never see less than a whole state.
     """
-    applied = area.meta.get("deliveries", {})
-    if all(digests.get(date) == digest for date, digest in applied.items()):
-        return [[date] for date in sorted(digests) if date not in applied]
-    area.forget()
-    return [sorted(digests)]
+    applied = dict(area.meta.get("deliveries", {}))
+    afresh = any(digests.get(date) != digest for date, digest in applied.items())
+    if afresh:
+        area.forget()
+        applied = {}
+    for date in sorted(set(digests) - set(applied)):
+        yield dt.date.fromisoformat(date)
+        applied[date] = digests[date]
+        if not afresh:
+            area.publish(deliveries=dict(applied))
+    if afresh:
+        area.publish(deliveries=applied)
 
 
 def merge_order_deliveries(spark: SparkSession, raw_orders: DataFrame, state_root: str,
@@ -55,11 +63,10 @@ def merge_order_deliveries(spark: SparkSession, raw_orders: DataFrame, state_roo
     area = BucketedArea(spark, state_root, "order_id", buckets)
     digests = delivery_digests(raw_orders.select(*ORDERS.source_columns, "ingestion_date"))
     reduced = changes.reduced_deliveries(raw_orders)
-    for dates in deliveries_to_apply(area, digests):
-        delta = changes.delivered_orders(reduced.where(F.col("ingestion_date").isin([dt.date.fromisoformat(d) for d in dates])))
+    for date in deliveries_to_apply(area, digests):
+        delta = changes.delivered_orders(reduced.where(F.col("ingestion_date") == F.lit(date)))
         touched = area.buckets_of(delta)
         area.replace(CURRENT_ORDERS, changes.merge_orders(area.read(CURRENT_ORDERS, touched), delta), touched)
-        area.publish(deliveries=area.meta.get("deliveries", {}) | {d: digests[d] for d in dates})
     current = area.read(CURRENT_ORDERS)
     return spark.createDataFrame([], CURRENT_SCHEMA) if current is None else current
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.contracts import BY_NAME, ORDERS
 from marketlake.functions.conform_sql import as_int
@@ -30,8 +31,11 @@ def _all_digests(raw: dict[str, DataFrame]) -> dict[str, str]:
     return {d: " ".join(f"{t}={digests.get(d, 0)}" for t, digests in zip(tables, found)) for d in dates}
 
 
-def _apply(area: BucketedArea, delivered: dict[str, DataFrame]) -> None:
-    """Merge the rows of one or more deliveries and recompute the facts of the orders they name."""
+def _apply(area: BucketedArea, delivered: dict[str, DataFrame]) -> str:
+    """Merge delivered rows and recompute the facts of the orders they name.
+
+    Returns the folder that says by how much the monthly figures changed.
+    """
     spark = area.spark
     named = [rows.select("order_id", F.lit(table).alias("table")) for table, rows in delivered.items()]
     path = lake.write_version(reduce(DataFrame.unionByName, named).distinct().withColumn("bucket", area.bucket()), area.root, "changed")
@@ -57,10 +61,15 @@ def _apply(area: BucketedArea, delivered: dict[str, DataFrame]) -> None:
         return (delivered[table].limit(0) if rows is None else rows).join(orders, "order_id", "left_semi")
     new = dict(zip((ITEMS, FACTS), current.facts(*map(named_rows, (CURRENT_ORDERS, *current.NEWEST)))))
 
+    before = area.read(FACTS, buckets)
+    before = None if before is None else before.join(orders, "order_id", "left_semi")
+
     def refresh(table: str) -> None:
         old = area.read(table, buckets)
         area.replace(table, new[table] if old is None else old.join(orders, "order_id", "left_anti").unionByName(new[table]), buckets)
     run_all([lambda t=t: refresh(t) for t in new])
+    after = area.read(FACTS, buckets).join(orders, "order_id", "left_semi")
+    return lake.write_version(current.monthly_changes(before, after), area.root, "monthly_changes")
 
 
 def refresh_facts(spark: SparkSession, raw: dict[str, DataFrame], state_root: str, buckets: int | None = None) -> BucketedArea:
@@ -76,21 +85,40 @@ def refresh_facts(spark: SparkSession, raw: dict[str, DataFrame], state_root: st
     raw = {"orders": raw["orders"].select(*ORDERS.source_columns, "ingestion_date")} | {
         t: raw[t].select(*current.COLUMNS[t]) for t in current.NEWEST}
     digests = _all_digests(raw)
-    nothing_yet = [] if FACTS in area.tables else [[]]  # then the facts are written without rows
-    for dates in deliveries_to_apply(area, digests) or nothing_yet:
-        at = F.col("ingestion_date").isin([dt.date.fromisoformat(d) for d in dates])
-        delivered = {t: raw[t].where(at) for t in current.NEWEST}
-        delivered[CURRENT_ORDERS] = changes.delivered_orders(changes.reduced_deliveries(raw["orders"].where(at)))
-        _apply(area, delivered)
-        area.publish(deliveries=area.meta.get("deliveries", {}) | {d: digests[d] for d in dates})
+    def apply(rows: Column) -> str:
+        delivered = {t: raw[t].where(rows) for t in current.NEWEST}
+        delivered[CURRENT_ORDERS] = changes.delivered_orders(changes.reduced_deliveries(raw["orders"].where(rows)))
+        return _apply(area, delivered)
+    for date in deliveries_to_apply(area, digests):
+        path = apply(F.col("ingestion_date") == F.lit(date))
+        area.meta["monthly_changes"] = area.meta.get("monthly_changes", {}) | {date.isoformat(): path}
+    if FACTS not in area.tables:  # no delivery yet: tables without rows
+        apply(F.lit(False))
     return area
 
 
+def _refreshed(spark: SparkSession, source_dir: str) -> BucketedArea:
+    raw = {t: read_table(spark, source_dir, BY_NAME[t].raw) for t in ("orders", *current.NEWEST)}
+    return refresh_facts(spark, raw, Layout.for_source(spark, source_dir).state("facts"))
+
+
 def facts_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact after applying every delivery: one row per order ever delivered, newest values."""
-    tables = ("orders", *current.NEWEST)
-    raw = {t: read_table(spark, source_dir, BY_NAME[t].raw) for t in tables}
-    return refresh_facts(spark, raw, Layout.for_source(spark, source_dir).state("facts")).read(FACTS)
+    return _refreshed(spark, source_dir).read(FACTS)
+
+
+def restatements(area: BucketedArea) -> DataFrame:
+    """Per delivery and purchase month: the figures that it changed, new and old."""
+    paths = area.meta.get("monthly_changes", {})
+    schema = T.StructType([T.StructField("ingestion_date", T.DateType()), *current.MONTHLY_CHANGES])
+    logs = [area.spark.read.schema(schema[1:]).parquet(path).select(F.lit(dt.date.fromisoformat(date)).alias("ingestion_date"), "*")
+            for date, path in paths.items()]
+    return current.figures_over_time(reduce(DataFrame.unionByName, logs, area.spark.createDataFrame([], schema)))
+
+
+def kpi_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which monthly orders, sales and late orders each delivery changed, and from what to what."""
+    return restatements(_refreshed(spark, source_dir))
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

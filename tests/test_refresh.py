@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.contracts import BY_NAME
 from marketlake.plans import changes, refresh
 from marketlake.sources.buckets import BucketedArea
+from marketlake.sources.tables import read_table
 from tests.helpers import raw_frame
 from tests.oracle import assert_matches
 
@@ -69,7 +71,7 @@ def test_a_changed_delivery_starts_afresh(spark, tmp_path):
     refresh.refresh_facts(spark, _raw(spark), str(tmp_path))
     fewer = ROWS | {"orders": [r for r in ROWS["orders"] if r["order_id"] != "b"]}
     facts, items = _facts(refresh.refresh_facts(spark, _raw(spark, fewer), str(tmp_path)))
-    assert facts == {i: row for i, row in EXPECTED[0].items() if i != "b"}  # all deliveries at once give the same rows
+    assert facts == {i: row for i, row in EXPECTED[0].items() if i != "b"}
     assert items == [i for i in EXPECTED[1] if i[0] != "b"]
 
 
@@ -83,6 +85,27 @@ def test_a_stop_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
     assert _facts(refresh.refresh_facts(spark, _raw(spark), str(tmp_path))) == EXPECTED
 
 
+def test_restatements_add_up(spark, tmp_path):
+    month = dt.date(2026, 4, 1)
+    refresh.refresh_facts(spark, _raw(spark, until=D1), str(tmp_path))
+    area = refresh.refresh_facts(spark, _raw(spark), str(tmp_path))
+    got = [tuple(map(lambda x: x if isinstance(x, dt.date) else float(x), r)) for r in refresh.restatements(area).orderBy("ingestion_date").collect()]
+    assert got == [(D1, month, 2, 22.5, 1, 0, 0, 0), (D2, month, 2, 22.5, 2, 2, 22.5, 1), (D3, month, 3, 31.5, 3, 2, 22.5, 2)]
+
+
+def test_restatements_equal_the_difference_of_whole_refreshes(spark, small, tmp_path):
+    raw = {t: read_table(spark, small, BY_NAME[t].raw) for t in ROWS}
+    got, before = refresh.restatements(refresh.refresh_facts(spark, raw, str(tmp_path / "all"))).collect(), {}
+    for date in sorted(r[0] for r in raw["orders"].select("ingestion_date").distinct().collect()):
+        upto = {t: rows.where(rows.ingestion_date <= date) for t, rows in raw.items()}
+        facts = refresh.refresh_facts(spark, upto, str(tmp_path / "steps")).read("fact_orders")
+        now = {r[0]: tuple(r)[1:] for r in facts.groupBy("purchase_month").agg(
+            F.count("*"), F.sum("items_price"), F.count_if("is_late")).collect()}
+        want = {m: (*now.get(m, (0, 0, 0)), *before.get(m, (0, 0, 0))) for m in now.keys() | before if now.get(m) != before.get(m)}
+        assert {r.purchase_month: tuple(r)[2:] for r in got if r.ingestion_date == date} == want
+        before = now
+
+
 def test_a_small_delivery_leaves_other_buckets_in_place(spark, tmp_path):
     many = [_order(f"o{i}", D1) for i in range(200)]
     orders = lambda rows: raw_frame(spark, BY_NAME["orders"], rows, None)
