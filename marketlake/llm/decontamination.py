@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.tables import documents, identified, prepare_workers, saved
 
-#: Items handled at once.  Each block is sent to the tasks; larger benchmarks take more blocks.
+#: Items of a block, which has a latent space of its own.  They differ in length by a factor
+#: of two at most, as a passage is measured by the longest: a short item would get lost in it.
 BLOCK_ITEMS = 256
+#: Items searched for in one scan of the texts.  They are sent to the tasks; larger benchmarks take more scans.
+SCAN_ITEMS = 16_384
 #: The rarest words of each item, this share of its different words, tell where a passage is from.
 TELLING_SHARE = 0.5
 #: Telling words that a passage must share with the benchmark to become a vector.
@@ -86,9 +89,18 @@ class Items:
         return np.add.reduceat(rows, first), weight
 
 
-def _frequencies(items):
+def blocks_of(rows: list[tuple]) -> list[Items]:
+    """The items in blocks of similar length."""
+    by_length: dict[int, list[tuple]] = {}
+    for row in rows:
+        if words := plain_words(row[1]):
+            by_length.setdefault(len(words).bit_length(), []).append(row)
+    return [Items(same[low:low + BLOCK_ITEMS]) for _, same in sorted(by_length.items()) for low in range(0, len(same), BLOCK_ITEMS)]
+
+
+def _frequencies(blocks):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, seen = frozenset(items.value.index), Counter()
+        vocabulary, seen = frozenset().union(*(items.index for items in blocks.value)), Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 seen.update(vocabulary.intersection(plain_words(text)))
@@ -97,32 +109,35 @@ def _frequencies(items):
     return work
 
 
-def _passages(items):
-    """Windows of twice the longest item that hold enough telling words."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = items.value
-        telling = {w: i for w, i in block.index.items() if block.weight[i] > 0}
+def _passages(blocks):
+    """For each block, the windows of twice its longest item that hold enough of its telling words."""
+    def windows(block: Items, words: list[bytes], telling: dict[bytes, int], least: int) -> Iterator[tuple]:
         step = block.longest
-        least = min(LEAST_SHARED, min(len(set(block.telling(words))) for words in block.words))
+        by_step: dict[int, list[int]] = {}
+        for i, w in enumerate(words):
+            if w in telling:
+                by_step.setdefault(i // step, []).append(telling[w])
+        for k in sorted({k - d for k in by_step for d in (0, 1) if k >= d}):
+            found = by_step.get(k, []) + by_step.get(k + 1, [])
+            if len(set(found)) >= least:
+                yield k * step, found, b" ".join(words[k * step:(k + 2) * step])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = [(n, block, {w: i for w, i in block.index.items() if block.weight[i] > 0},
+                   min(LEAST_SHARED, min(len(set(block.telling(words))) for words in block.words)))
+                  for n, block in enumerate(blocks.value)]
         for batch in batches:
             out = []
             for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist()):
                 words = plain_words(text)
-                if telling.keys().isdisjoint(words):
-                    continue
-                at = [i for i, w in enumerate(words) if w in telling]
-                by_step: dict[int, list[int]] = {}
-                for i in at:
-                    by_step.setdefault(i // step, []).append(telling[words[i]])
-                for k in sorted({k - d for k in by_step for d in (0, 1) if k >= d}):
-                    found = by_step.get(k, []) + by_step.get(k + 1, [])
-                    if len(set(found)) >= least:
-                        out.append((key, k * step, found, b" ".join(words[k * step:(k + 2) * step])))
-            columns = list(zip(*out)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.list_(pa.int32())), pa.array(columns[3], pa.binary())],
-                ["row_key", "first_word", "features", "passage"])
+                different = set(words)
+                for n, block, telling, least in wanted:
+                    if len(telling.keys() & different) >= least:
+                        out += [(n, key, *window) for window in windows(block, words, telling, least)]
+            columns = list(zip(*out)) or [[]] * 5
+            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
+                                             ["block", "row_key", "first_word", "features", "passage"])
     return work
 
 
@@ -232,28 +247,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     texts = identified(docs, id_col, text_col)
     answer = benchmark[answer_col].cast("string") if answer_col else F.lit(None).cast("string")
     listed = benchmark.select(benchmark[item_col].alias("item_id"), benchmark[item_text_col].alias("text"), answer.alias("answer"))
-    blocks = max(1, math.ceil(listed.count() / BLOCK_ITEMS))
+    scans = max(1, math.ceil(listed.count() / SCAN_ITEMS))
     item_type = listed.schema["item_id"].dataType
+    share = spark.sparkContext.broadcast
     found = []
-    for block in range(blocks):
-        rows = [tuple(r) for r in listed.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
-        rows = [r for r in rows if plain_words(r[1])]
-        if not rows:
+    for scan in range(scans):
+        blocks = blocks_of([tuple(r) for r in listed.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).collect()])
+        if not blocks:
             continue
-        items = Items(rows)
         seen = {bytes(r["word"]): r["n"] for r in texts.select("text").mapInArrow(
-            _frequencies(spark.sparkContext.broadcast(items)), "word binary, n long").groupBy("word").agg(
-            F.sum("n").alias("n")).collect()}
+            _frequencies(share(blocks)), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
         total = max(seen.pop(b"", 0), 1)
-        items.weigh(seen, total)
-        shared = spark.sparkContext.broadcast(items)
-        passages = saved(texts.select("row_key", "text").mapInArrow(
-            _passages(shared), "row_key long, first_word long, features array<int>, passage binary"), "passages")
-        basis = spark.sparkContext.broadcast(latent_space(passages, items, shared))
-        names = spark.createDataFrame(list(enumerate(items.ids)), f"item int, item_id {item_type.simpleString()}")
-        found.append(passages.mapInArrow(
-            _matches(shared, basis), "row_key long, item int, first_word long, cosine double, in_order double"
-        ).groupBy("row_key", "item").agg(F.max(F.struct("in_order", "cosine", "first_word")).alias("best")).join(names, "item"))
+        for items in blocks:
+            items.weigh(seen, total)
+        every_passage = saved(texts.select("row_key", "text").mapInArrow(
+            _passages(share(blocks)), "block int, row_key long, first_word long, features array<int>, passage binary"), "passages")
+        for n, items in enumerate(blocks):
+            passages, shared = every_passage.filter(F.col("block") == n).drop("block"), share(items)
+            basis = share(latent_space(passages, items, shared))
+            names = spark.createDataFrame(list(enumerate(items.ids)), f"item int, item_id {item_type.simpleString()}")
+            found.append(passages.mapInArrow(
+                _matches(shared, basis), "row_key long, item int, first_word long, cosine double, in_order double"
+            ).groupBy("row_key", "item").agg(F.max(F.struct("in_order", "cosine", "first_word")).alias("best")).join(names, "item"))
     if not found:
         return texts.limit(0).select("row_key", "doc_id", F.lit(None).cast(item_type).alias("item_id"), *(
             F.lit(None).cast(t).alias(c) for c, t in (("first_word", "long"), ("cosine", "double"), ("in_order", "double"))))

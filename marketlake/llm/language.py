@@ -8,12 +8,12 @@ then shorter ones.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import documents, fold, prepare_workers
@@ -44,11 +44,13 @@ class Model:
 
     def _table(self, counts: dict[str, Counter]) -> tuple[dict[str, int], np.ndarray]:
         index = {w: i for i, w in enumerate(sorted(set().union(*counts.values())))}
-        table = np.full((len(index), len(self.languages)), 0.5)
+        # What is unknown in a language is equally unlikely in all, however little text it has.
+        size = np.array([counts[lang].total() for lang in self.languages], dtype=float)
+        table = np.tile(0.5 * size / max(size.max(initial=0), 1), (len(index), 1))
         for column, lang in enumerate(self.languages):
             for word, n in counts[lang].items():
                 table[index[word], column] += n
-        return index, np.log(table / np.maximum(table.sum(axis=0), 1))
+        return index, np.log(np.maximum(table, 1e-9) / np.maximum(table.sum(axis=0), 1e-9))
 
     @staticmethod
     def grams(word: str, lengths) -> Iterator[str]:
@@ -92,7 +94,9 @@ class Scorer:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
+        # The pattern also takes signs such as fractions and Roman numerals, which are no letters.
+        lettered = any(map(str.isalpha, words)) or any(map(str.isalpha, "".join(words)))
+        if not lettered or not self.model.languages:
             return "und", 0.0
         new = set(words).difference(self.index)
         if new:
@@ -119,10 +123,11 @@ def fit(labelled: DataFrame, rows_per_language: int = TRAINING_ROWS,
     sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     counted = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
-    counts: dict[str, Counter] = defaultdict(Counter)
-    for lang in sizes:
-        top = counted.filter(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(words_per_language)
-        counts[lang].update({r["word"]: r["n"] for r in top.select("word", "n").collect()})
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = counted.withColumn("rank", F.row_number().over(by_count)).filter(F.col("rank") <= words_per_language)
+    counts: dict[str, Counter] = {lang: Counter() for lang in sizes}
+    for r in top.select("lang", "word", "n").collect():
+        counts[r["lang"]][r["word"]] = r["n"]
     return Model(counts)
 
 

@@ -216,7 +216,8 @@ def repeated_spans(texts: DataFrame, unit: Unit, keep_first: bool = False) -> Da
             F.count("*").alias("places"), F.min(F.struct("row_key", "span")).alias("first")).filter("places > 1")
         spans = spans.unionByName(windows.join(twice, "window").filter(
             "struct(row_key, span) <> first" if keep_first else "copies = 1").select("row_key", "span"))
-    return spans.groupBy("row_key").agg(F.collect_list("span").alias("spans"))
+    # Repeated rows share a key and all name the same spans.
+    return spans.groupBy("row_key").agg(F.collect_set("span").alias("spans"))
 
 
 def covered(length: int, spans: list[int] | None, width: int) -> np.ndarray:
