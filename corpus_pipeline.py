@@ -17,9 +17,14 @@ from marketlake.llm.simhash import near_duplicate_groups
 from marketlake.llm.tables import saved
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Id and text beside the whole row, so that no column of the input clashes with those of an operator."""
+    return docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns)).alias("whole"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return apply_rules(docs).filter(F.size("broken_rules") == 0).select(docs.columns)
+    return apply_rules(_wrapped(docs)).filter(F.size("broken_rules") == 0).select("whole.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -29,24 +34,25 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     id stays if no other of its group has one.
     """
     no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
-    keyed = docs.withColumn("row_key", F.struct(
+    keyed = _wrapped(docs).withColumn("row_key", F.struct(
         F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", no_id).alias("id"),
         F.md5(F.coalesce("text", F.lit(""))).alias("text")))
     first = near_duplicate_groups(keyed, id_col="row_key").filter("doc_id = component_id").select(
         F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("whole.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet")
     leaks = find_leaks(docs, benchmark).select("row_key").distinct()
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(leaks, "row_key", "left_anti").select(docs.columns)
+    return _wrapped(docs).withColumn("row_key", F.xxhash64("doc_id", "text")).join(leaks, "row_key", "left_anti").select("whole.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data and credentials by their kind."""
-    return redact(docs, fit_trees(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return redact(_wrapped(docs), fit_trees(docs)).select(*(new.get(c, F.col("whole")[c]).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
