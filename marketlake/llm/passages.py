@@ -1,10 +1,9 @@
 """Remove long passages of words that a collection holds more than once.
 
-The texts form a de Bruijn graph: each stretch of ``width - 1`` words is a node
-and each window of ``width`` words an edge.  Stretches without a branch are
-compacted to one row and counted; where copies branch off from each other, the
-edges are compared one by one.  Every path found twice is traced back to the
-places in the texts it came from, and neighbouring places join to spans.
+Windows of ``width`` words are gathered into runs that share an anchor (see
+``repeats``).  Runs with equal content are counted as a whole; where copies branch off
+from each other, the hashes of their windows are compared one by one.  Neighbouring
+windows found twice join to spans of the texts that they came from.
 """
 
 from __future__ import annotations

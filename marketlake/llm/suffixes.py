@@ -1,10 +1,8 @@
 """Remove long byte strings that a collection holds more than once.
 
-Candidate stretches (see ``repeats``) are brought together by a shared anchor.
-Each task sorts the suffixes of its stretches and reads off the longest previous
-factor of every position: in suffix order, with equal prefixes kept in text order,
-the nearest smaller position before a suffix is its longest earlier match.  Only
-whether that factor reaches ``width`` matters, so suffixes are sorted to that depth.
+Whole stretches that are copied are found by their content (see ``repeats``).  Stretches that
+only share an anchor with another are brought together, and each task sorts
+their suffixes by the first ``width`` bytes: a string is repeated if its suffix ties with a neighbour.
 """
 
 from __future__ import annotations
