@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.contracts import EXPECTED_FILES
-from marketlake.operators import audit, inventory, landing
+from marketlake.operators import audit, copying, inventory, landing
 from marketlake.plans import files
 from marketlake.sources.csv import read_delivery_csv
 
@@ -45,6 +45,20 @@ def test_complete_delivery_lands_and_then_skips(spark, tmp_path):
     assert {r.status for r in again.collect()} == {"skipped"}
 
 
+def test_landed_files_equal_their_source_byte_for_byte(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    (source / "folder").mkdir(parents=True)
+    target.mkdir()
+    bodies = {"large.csv": bytes(range(256)) * 40, "empty.csv": b"", "folder/part-0.csv": b"a\r\n\xff\x00"}
+    for name, body in bodies.items():
+        (source / name).write_bytes(body)
+    (target / "empty.csv").write_bytes(b"landed before")
+    copying.copy_into(spark, str(source), str(target), ["large.csv", "empty.csv", "folder"], str(tmp_path / "aside"),
+                      range_bytes=1000)  # eleven tasks share the large file
+    assert {name: (target / name).read_bytes() for name in bodies} == bodies
+    assert [p.read_bytes() for p in (tmp_path / "aside").rglob("*.csv")] == [b"landed before"]
+
+
 def test_missing_file_fails_before_writing(spark, tmp_path):
     src = _source(tmp_path, EXPECTED_FILES[1:])
     raw_root = str(tmp_path / "lake" / "raw")
@@ -58,10 +72,9 @@ def test_missing_file_fails_before_writing(spark, tmp_path):
 def test_completeness_on_a_live_listing(spark, tmp_path):
     src = _source(tmp_path, EXPECTED_FILES)
     landing.land_delivery(spark, src, str(tmp_path / "lake" / "raw"), D)
-    # Spark writes each landed file as a folder; the listing's raw level is its parts.
     listing = files.listing(spark, str(tmp_path), with_footers_of=None)
-    names = (listing.select(F.regexp_extract("path", r"ingestion_date=[^/]+/([^/]+)/", 1).alias("n"))
-             .distinct().collect())
+    names = (listing.select(F.regexp_extract("path", r"lake/raw/ingestion_date=[^/]+/([^/]+)$", 1).alias("n"))
+             .where("n <> ''").distinct().collect())
     assert sorted(r.n for r in names) == sorted(EXPECTED_FILES)
 
 
