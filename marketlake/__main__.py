@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from marketlake.plans import analytics, changes, files, ingest, quality, questions, rows
+from marketlake.plans import analytics, changes, files, ingest, insights, quality, questions, rows
 from marketlake.session import build_session
 
-MODULES = (ingest, analytics, questions, quality, rows, files, changes)
+MODULES = (ingest, analytics, questions, insights, quality, rows, files, changes)
 
 
 def find_job(name: str):
