@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.expressions import words
+from marketlake.llm.simhash import near_duplicate_groups
 from marketlake.llm.tables import ascii_lower, documents, prepare_workers
 
 SEQUENCE_WORDS = 2048
@@ -95,12 +96,13 @@ def _pack(capacity: int, per_source: int, batch_pieces: int):
 
 def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source: int = PER_SOURCE,
                    batch_pieces: int = BATCH_PIECES, id_col: str = "doc_id", text_col: str = "text",
-                   source_col: str = "source") -> DataFrame:
+                   source_col: str = "source", groups: DataFrame | None = None) -> DataFrame:
     """Where each piece of each text goes.
 
     Returns ``doc_id, piece, first_word, n_words, sequence_id, offset``: piece number
     ``piece`` of the text starts at its word ``first_word`` and stands ``offset`` words into the
-    sequence.  Texts that are equal but for case and white space are duplicates.
+    sequence.  Texts that are equal but for case and white space are duplicates; so are those with
+    one ``component_id`` in ``groups``, which has ``doc_id, component_id`` as near-duplicate operators return them.
     NULL and blank texts have no words and no rows.  A NULL source is a source of
     its own.  Repeated rows are packed again, in another sequence.  Texts are dealt
     out by a hash, so any source or group of duplicates is spread over all tasks.
@@ -111,6 +113,10 @@ def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source:
         F.explode(F.array(words(docs[text_col]))).alias("w"))
     rows = rows.select("doc_id", "source", F.size("w").alias("total"),
                        F.xxhash64(ascii_lower(F.array_join("w", " "))).alias("duplicates")).filter("total > 0")
+    if groups is not None:  # the texts are left behind by now, so only short rows are joined
+        named = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id")).filter("component_id is not null")
+        rows = rows.join(named, "doc_id", "left").withColumn(
+            "duplicates", F.when(F.col("component_id").isNull(), F.col("duplicates")).otherwise(F.xxhash64("component_id")))
     pieces = rows.select("doc_id", "source", "total", "duplicates", F.explode(
         F.sequence(F.lit(0), F.floor((F.col("total") - 1) / capacity).cast("int"))).alias("piece"))
     first = F.col("piece") * capacity
@@ -124,5 +130,6 @@ def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source:
 
 
 def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sequences of 2,048 words that hold all documents."""
-    return pack_sequences(documents(spark, source_dir))
+    """Sequences of 2,048 words that hold all documents, near duplicates apart from each other."""
+    docs = documents(spark, source_dir)
+    return pack_sequences(docs, groups=near_duplicate_groups(docs))

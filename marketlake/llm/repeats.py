@@ -5,7 +5,9 @@ Both passages of words and strings of bytes are found the same way:
 1. every text is described by its runs of windows (see ``windows``), one row per
    run, and runs with equal content are counted with map-side aggregation, so a
    text copied a million times costs one row per run and task;
-2. all windows of a run seen twice are repeated;
+2. all windows of a run seen twice are repeated.  Runs count as equal if the hashes of their
+   content, their anchors and their lengths agree, so texts that share no anchor never mix
+   even where two of their content hashes collide;
 3. runs that merely share an anchor with another, different run are the edges of
    copied stretches.  One occurrence of each is looked at window by window, in
    tasks that hold whole anchor groups.  Groups beyond ``GROUP_LIMIT`` runs are
@@ -31,6 +33,7 @@ from marketlake.llm.windows import Rolling, runs
 #: Distinct runs of one anchor that a single task may hold together.
 GROUP_LIMIT = 4096
 _LENGTH_BITS = 20
+_LENGTH = f"span & {(1 << _LENGTH_BITS) - 1}"
 _BYTE_SYMBOLS = np.random.default_rng(11).integers(0, 1 << 62, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -158,7 +161,7 @@ def _window_rows(unit: Unit):
                     start, n = (int(x) for x in unpack(np.int64(r["span"])))
                     hashes = Rolling(symbols[start:start + n + unit.width - 1]).all_of(unit.width)
                     yield pa.RecordBatch.from_pydict({
-                        "window": hashes.astype(np.int64), "row_key": np.full(n, key),
+                        "window": hashes.astype(np.int64), "anchor": np.full(n, r["anchor"]), "row_key": np.full(n, key),
                         "span": _pack(np.arange(start, start + n), np.ones(n)),
                         "copies": np.full(n, r["copies"])})
     return work
@@ -174,6 +177,18 @@ def _of_their_texts(texts: DataFrame, runs_: DataFrame) -> DataFrame:
         F.collect_list(F.struct("anchor", "span", "copies")).alias("wanted")), "row_key")
 
 
+def distinct_runs(found: DataFrame, keep_first: bool) -> DataFrame:
+    """One row per different run: how many copies it has and where one of them, or the first, begins."""
+    if keep_first:
+        first = [F.min(F.struct("row_key", "span")).alias("first")]
+        parts = [F.col("first.row_key").alias("row_key"), F.col("first.span").alias("span")]
+    else:  # any one occurrence will do; these aggregate in a hash table
+        first = [F.min("row_key").alias("row_key"), F.min_by("span", "row_key").alias("span")]
+        parts = ["row_key", "span"]
+    return found.groupBy("content", "anchor", F.expr(_LENGTH).alias("n")).agg(F.count("*").alias("copies"), *first).select(
+        "content", "anchor", "n", "copies", *parts)
+
+
 def repeated_spans(texts: DataFrame, unit: Unit, keep_first: bool = False) -> DataFrame:
     """``row_key`` and ``spans``: the repeated windows of every text that has any.
 
@@ -183,19 +198,11 @@ def repeated_spans(texts: DataFrame, unit: Unit, keep_first: bool = False) -> Da
     """
     found = texts.select("row_key", "text").mapInArrow(
         _describe(unit), "content long, anchor long, row_key long, span long")
-    if keep_first:
-        first = [F.min(F.struct("row_key", "span")).alias("first")]
-        parts = [F.col("first.row_key").alias("row_key"), F.col("first.span").alias("span")]
-    else:  # any one occurrence will do; these aggregate in a hash table
-        first = [F.min("row_key").alias("row_key"), F.min_by("span", "row_key").alias("span")]
-        parts = ["row_key", "span"]
-    distinct = saved(found.groupBy("content").agg(
-        F.min("anchor").alias("anchor"), F.count("*").alias("copies"), *first
-    ).select("content", "anchor", "copies", *parts), "runs")
+    distinct = saved(distinct_runs(found, keep_first), "runs")
 
     copied = distinct.filter("copies > 1").select(
-        "content", F.col("row_key").alias("first_key"), F.col("span").alias("first_span"))
-    spans = found.select("content", "row_key", "span").join(copied, "content")
+        "content", "anchor", "n", F.col("row_key").alias("first_key"), F.col("span").alias("first_span"))
+    spans = found.withColumn("n", F.expr(_LENGTH)).join(copied, ["content", "anchor", "n"])
     if keep_first:
         spans = spans.filter("row_key <> first_key or span <> first_span")
     spans = spans.select("row_key", "span")
@@ -211,10 +218,10 @@ def repeated_spans(texts: DataFrame, unit: Unit, keep_first: bool = False) -> Da
     crowded = open_runs.filter(F.col("runs") > GROUP_LIMIT)
     if not crowded.isEmpty():
         windows = _of_their_texts(texts, crowded).mapInArrow(
-            _window_rows(unit), "window long, row_key long, span long, copies long")
-        twice = windows.groupBy("window").agg(
+            _window_rows(unit), "window long, anchor long, row_key long, span long, copies long")
+        twice = windows.groupBy("window", "anchor").agg(
             F.count("*").alias("places"), F.min(F.struct("row_key", "span")).alias("first")).filter("places > 1")
-        spans = spans.unionByName(windows.join(twice, "window").filter(
+        spans = spans.unionByName(windows.join(twice, ["window", "anchor"]).filter(
             "struct(row_key, span) <> first" if keep_first else "copies = 1").select("row_key", "span"))
     # Repeated rows share a key and all name the same spans.
     return spans.groupBy("row_key").agg(F.collect_set("span").alias("spans"))

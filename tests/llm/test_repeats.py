@@ -53,6 +53,15 @@ def test_one_occurrence_can_stay(spark):
     assert sorted(kept) == [0, 50, 50, 50]
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_colliding_hashes_of_different_texts_stay_apart(spark, keep_first):
+    # Made-up runs with one content hash: only the two with equal anchor and length are copies.
+    runs = spark.createDataFrame([(7, 1, 10, (3 << 20) | 5), (7, 1, 11, (9 << 20) | 5), (7, 2, 12, 5), (7, 1, 13, 6)],
+                                 "content long, anchor long, row_key long, span long")
+    got = {(r.anchor, r.n): (r.copies, r.row_key) for r in repeats.distinct_runs(runs, keep_first).collect()}
+    assert got == {(1, 5): (2, 10), (2, 5): (1, 12), (1, 6): (1, 13)}
+
+
 def test_empty_tables(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
     assert remove_repeated_strings(frame(spark, [])).count() == 0
