@@ -1,15 +1,15 @@
 """Remove long passages of words that a collection holds more than once.
 
-Windows of ``width`` words are gathered into runs that share an anchor (see
-``repeats``).  Runs with equal content are counted as a whole; where copies branch off
-from each other, the hashes of their windows are compared one by one.  Neighbouring
-windows found twice join to spans of the texts that they came from.
+Windows of ``width`` words are the edges of a de Bruijn graph.  Repeated stretches without
+branches are compacted into paths, and the words of each path are compared at its places in
+the texts (see ``paths``).  Where copies branch off from each other, their windows are
+compared one by one (see ``repeats``).
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,13 @@ def _equal_edges(payloads: list[bytes], _: np.ndarray) -> tuple[np.ndarray, np.n
     return count[which] > 1, first[which] != np.arange(len(edges))
 
 
+def _cut_words(text: bytes) -> Callable[[int, int], bytes]:
+    words = text.split()
+    return lambda start, end: b" ".join(words[start:end])
+
+
 def word_unit(width: int) -> Unit:
-    return Unit(word_symbols, width, max(1, width // 4), _edges(width), _equal_edges)
+    return Unit(word_symbols, width, max(1, width // 4), _edges(width), _equal_edges, _cut_words)
 
 
 def _strip(width: int):

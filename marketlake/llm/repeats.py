@@ -5,9 +5,8 @@ Both passages of words and strings of bytes are found the same way:
 1. every text is described by its runs of windows (see ``windows``), one row per
    run, and runs with equal content are counted with map-side aggregation, so a
    text copied a million times costs one row per run and task;
-2. all windows of a run seen twice are repeated.  Runs count as equal if the hashes of their
-   content, their anchors and their lengths agree, so texts that share no anchor never mix
-   even where two of their content hashes collide;
+2. all windows of a run seen twice are repeated.  Such runs are compacted into long paths,
+   which are compared symbol by symbol where they stand in the texts (see ``paths``);
 3. runs that merely share an anchor with another, different run are the edges of
    copied stretches.  One occurrence of each is looked at window by window, in
    tasks that hold whole anchor groups.  Groups beyond ``GROUP_LIMIT`` runs are
@@ -27,13 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.paths import LENGTH_BITS, compact, confirmed
 from marketlake.llm.tables import saved, slices
 from marketlake.llm.windows import Rolling, runs
 
 #: Distinct runs of one anchor that a single task may hold together.
 GROUP_LIMIT = 4096
-_LENGTH_BITS = 20
-_LENGTH = f"span & {(1 << _LENGTH_BITS) - 1}"
+_LENGTH = f"span & {(1 << LENGTH_BITS) - 1}"
 _BYTE_SYMBOLS = np.random.default_rng(11).integers(0, 1 << 62, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -53,6 +52,7 @@ class Unit:
     ``payload`` turns the symbols or bytes of one run into what ``matches``
     compares; ``matches`` gets runs that may share windows and returns, for
     each window in order, whether another equals it and whether an earlier does.
+    ``cut`` prepares a text for reading the bytes between two of its symbols.
     """
 
     symbols: Callable[[bytes], np.ndarray]
@@ -60,6 +60,7 @@ class Unit:
     anchor: int
     payload: Callable[[bytes, np.ndarray, np.ndarray, np.ndarray], list[bytes]]
     matches: Callable[[list[bytes], np.ndarray], tuple[np.ndarray, np.ndarray]]
+    cut: Callable[[bytes], Callable[[int, int], bytes]]
 
 
 def _texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
@@ -67,11 +68,11 @@ def _texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
 
 
 def _pack(start: np.ndarray, n: np.ndarray) -> np.ndarray:
-    return (start.astype(np.int64) << _LENGTH_BITS) | n.astype(np.int64)
+    return (start.astype(np.int64) << LENGTH_BITS) | n.astype(np.int64)
 
 
 def unpack(span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return span >> _LENGTH_BITS, span & ((1 << _LENGTH_BITS) - 1)
+    return span >> LENGTH_BITS, span & ((1 << LENGTH_BITS) - 1)
 
 
 def _describe(unit: Unit):
@@ -86,9 +87,11 @@ def _describe(unit: Unit):
                 starts = np.concatenate([[0], ends[:-1]])
                 for anchor, content, start, n in runs(np.concatenate(symbols), ends, unit.width, unit.anchor):
                     row = np.searchsorted(ends, start, side="right")
+                    following = np.zeros(len(n), dtype=np.int64)
+                    following[:-1] = np.where((start[:-1] + n[:-1] == start[1:]) & (row[:-1] == row[1:]), content[1:], 0)
                     yield pa.RecordBatch.from_pydict({
                         "content": content, "anchor": anchor, "row_key": keys[row],
-                        "span": _pack(start - starts[row], n)})
+                        "span": _pack(start - starts[row], n), "following": following})
     return work
 
 
@@ -177,16 +180,17 @@ def _of_their_texts(texts: DataFrame, runs_: DataFrame) -> DataFrame:
         F.collect_list(F.struct("anchor", "span", "copies")).alias("wanted")), "row_key")
 
 
-def distinct_runs(found: DataFrame, keep_first: bool) -> DataFrame:
-    """One row per different run: how many copies it has and where one of them, or the first, begins."""
-    if keep_first:
-        first = [F.min(F.struct("row_key", "span")).alias("first")]
-        parts = [F.col("first.row_key").alias("row_key"), F.col("first.span").alias("span")]
-    else:  # any one occurrence will do; these aggregate in a hash table
-        first = [F.min("row_key").alias("row_key"), F.min_by("span", "row_key").alias("span")]
-        parts = ["row_key", "span"]
-    return found.groupBy("content", "anchor", F.expr(_LENGTH).alias("n")).agg(F.count("*").alias("copies"), *first).select(
-        "content", "anchor", "n", "copies", *parts)
+def distinct_runs(found: DataFrame) -> DataFrame:
+    """One row per different run: its number of copies, where the first begins, and whether all go on alike.
+
+    Runs are equal if their anchors, their lengths and the hashes of their content agree.
+    ``following`` is the content of the next run in the text, or 0 where none follows.
+    """
+    return found.groupBy("content", "anchor", F.expr(_LENGTH).alias("n")).agg(
+        F.count("*").alias("copies"), F.min(F.struct("row_key", "span")).alias("first"),
+        F.min("following").alias("least"), F.max("following").alias("most")).select(
+        "content", "anchor", "n", "copies", "first.*",
+        F.expr("copies > 1 and least = most and least <> 0").alias("steady"))
 
 
 def repeated_spans(texts: DataFrame, unit: Unit, keep_first: bool = False) -> DataFrame:
@@ -197,15 +201,13 @@ def repeated_spans(texts: DataFrame, unit: Unit, keep_first: bool = False) -> Da
     occurrence of each window, in the order of row key and position, is spared.
     """
     found = texts.select("row_key", "text").mapInArrow(
-        _describe(unit), "content long, anchor long, row_key long, span long")
-    distinct = saved(distinct_runs(found, keep_first), "runs")
-
-    copied = distinct.filter("copies > 1").select(
-        "content", "anchor", "n", F.col("row_key").alias("first_key"), F.col("span").alias("first_span"))
-    spans = found.withColumn("n", F.expr(_LENGTH)).join(copied, ["content", "anchor", "n"])
-    if keep_first:
-        spans = spans.filter("row_key <> first_key or span <> first_span")
-    spans = spans.select("row_key", "span")
+        _describe(unit), "content long, anchor long, row_key long, span long, following long")
+    distinct = saved(distinct_runs(found), "runs")
+
+    paths = compact(distinct.filter("copies > 1"))
+    places = found.withColumn("n", F.expr(_LENGTH)).join(paths, ["content", "anchor", "n"]).select(
+        "row_key", F.expr("span - n + windows").alias("span"))
+    spans = confirmed(texts, places, unit.cut, unit.width, keep_first)
 
     shared = distinct.groupBy("anchor").agg(F.count("*").alias("runs")).filter("runs > 1")
     open_runs = saved(distinct.select("anchor", "copies", "row_key", "span").join(shared, "anchor"), "open-runs")

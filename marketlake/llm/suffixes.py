@@ -7,7 +7,7 @@ their suffixes by the first ``width`` bytes: a string is repeated if its suffix
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +63,12 @@ def _previous_factors(width: int):
     return matches
 
 
+def _cut_bytes(text: bytes) -> Callable[[int, int], bytes]:
+    return lambda start, end: text[start:end]
+
+
 def byte_unit(width: int) -> Unit:
-    return Unit(byte_symbols, width, max(1, width // 3), _stretches(width), _previous_factors(width))
+    return Unit(byte_symbols, width, max(1, width // 3), _stretches(width), _previous_factors(width), _cut_bytes)
 
 
 def _strip(width: int):

@@ -7,8 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from marketlake.llm import repeats
-from marketlake.llm.passages import remove_repeated_passages
+from marketlake.llm import paths, repeats
+from marketlake.llm.passages import remove_repeated_passages, word_unit
 from marketlake.llm.suffixes import remove_repeated_strings, suffix_ranks
 
 from tests.llm.samples import frame, odd_rows
@@ -53,13 +53,30 @@ def test_one_occurrence_can_stay(spark):
     assert sorted(kept) == [0, 50, 50, 50]
 
 
-@pytest.mark.parametrize("keep_first", [False, True])
-def test_colliding_hashes_of_different_texts_stay_apart(spark, keep_first):
+def test_colliding_hashes_of_different_texts_stay_apart(spark):
     # Made-up runs with one content hash: only the two with equal anchor and length are copies.
-    runs = spark.createDataFrame([(7, 1, 10, (3 << 20) | 5), (7, 1, 11, (9 << 20) | 5), (7, 2, 12, 5), (7, 1, 13, 6)],
-                                 "content long, anchor long, row_key long, span long")
-    got = {(r.anchor, r.n): (r.copies, r.row_key) for r in repeats.distinct_runs(runs, keep_first).collect()}
-    assert got == {(1, 5): (2, 10), (2, 5): (1, 12), (1, 6): (1, 13)}
+    runs = spark.createDataFrame(
+        [(7, 1, 10, (3 << 20) | 5, 8), (7, 1, 11, (9 << 20) | 5, 8), (7, 2, 12, 5, 0), (7, 1, 13, 6, 0)],
+        "content long, anchor long, row_key long, span long, following long")
+    got = {(r.anchor, r.n): (r.copies, r.row_key, r.steady) for r in repeats.distinct_runs(runs).collect()}
+    assert got == {(1, 5): (2, 10, True), (2, 5): (1, 12, False), (1, 6): (1, 13, False)}
+
+
+def test_runs_join_to_a_path_until_the_graph_branches(spark):
+    # Made-up runs of one text: 1 to 3 always follow each other, 4 has more copies, 5 comes after a gap.
+    rows = [(1, 2, True, 0, 4), (2, 2, True, 4, 3), (3, 2, True, 7, 5), (4, 3, True, 12, 2), (5, 3, False, 20, 6)]
+    runs = spark.createDataFrame([(c, 0, n, copies, 1, (start << 20) | n, steady) for c, copies, steady, start, n in rows],
+                                 "content long, anchor long, n long, copies long, row_key long, span long, steady boolean")
+    assert sorted((r.content, r.windows) for r in paths.compact(runs).collect()) == [(1, 12), (4, 2), (5, 6)]
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_claimed_copies_are_read_where_they_stand(spark, keep_first):
+    texts = spark.createDataFrame([(1, "a b c d"), (2, "x b  c y"), (3, "p q r s")], "row_key long, text string")
+    # Made-up claim, as if hashes had collided: the second and third word of all three texts are copies.
+    claims = spark.createDataFrame([(k, (1 << 20) | 1) for k in (1, 2, 3)], "row_key long, span long")
+    got = paths.confirmed(texts, claims, word_unit(2).cut, 2, keep_first)
+    assert sorted(r.row_key for r in got.collect()) == ([2] if keep_first else [1, 2])
 
 
 def test_empty_tables(spark):
