@@ -1,8 +1,10 @@
 """Remove long byte strings that a collection holds more than once.
 
-Whole stretches that are copied are found by their content (see ``repeats``).  Stretches that
-only share an anchor with another are brought together, and each task sorts
-their suffixes by the first ``width`` bytes: a string is repeated if its suffix ties with a neighbour.
+Stretches that share an anchor are brought together (see ``repeats``), one copy of each.  Each
+task sorts their suffixes and derives the longest previous factors: how much of what begins at
+a place has begun at an earlier one.  A string is a later copy if its factor has ``width``
+bytes, and what it was copied from is the first.  Further copies of whole stretches need no sort;
+their bytes are compared where they stand (see ``paths``).
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ from marketlake.llm.tables import documents, identified, prepare_workers
 STRING_BYTES = 200
 
 
-def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
-    """The rank of every suffix by its first ``depth`` bytes; equal prefixes tie.
+def suffix_ranks(data: np.ndarray, depth: int) -> list[tuple[int, np.ndarray]]:
+    """Ranks of all suffixes by their first bytes, for growing numbers of bytes up to ``depth``.
 
-    The known depth doubles with each sort; the last step overlaps so as to end
-    exactly at ``depth``.
+    Equal prefixes tie.  The known depth doubles with each sort; the last step overlaps so as to
+    end exactly at ``depth``.
     """
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)]).astype(np.uint64)
     known = min(8, depth)
@@ -33,13 +35,52 @@ def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
     for i in range(known):
         key = (key << np.uint64(8)) | padded[i:i + len(data)]
     rank = np.unique(key, return_inverse=True)[1]
+    levels = [(known, rank)]
     while known < depth:
         step = min(known, depth - known)
         after = np.zeros(len(rank), dtype=np.int64)
         after[:-step] = rank[step:] + 1
         rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1]
         known += step
-    return rank
+        levels.append((known, rank))
+    return levels
+
+
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place, the nearest place before it with a smaller value, or -1.
+
+    Each place starts from its neighbour and jumps on to what that one has found, all at once.
+    """
+    found = np.arange(len(values)) - 1
+    open_ = np.arange(1, len(values))
+    while len(open_):
+        open_ = open_[values[found[open_]] > values[open_]]
+        found[open_] = found[found[open_]]
+        open_ = open_[found[open_] >= 0]
+    return found
+
+
+def previous_factors(levels: list[tuple[int, np.ndarray]], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ascending ``starts``: how long a match begins at an earlier one, and at which.
+
+    Of all earlier suffixes, the one that shares most with a suffix is its nearest neighbour with
+    a smaller position in suffix order, on one side or the other.  Lengths are known as far as the
+    suffixes are sorted, in the steps of ``levels``; without a match the length is 0.  Both results
+    count within ``starts``.
+    """
+    order = np.argsort(levels[-1][1][starts], kind="stable")
+    before = nearest_smaller(order)
+    after = len(order) - 1 - nearest_smaller(order[::-1])[::-1]
+    length, source = np.zeros(len(order), dtype=np.int64), np.full(len(order), -1)
+    for side in (before, after):
+        at = np.flatnonzero((side >= 0) & (side < len(order)))
+        here, there = order[at], order[side[at]]
+        shared = np.zeros(len(at), dtype=np.int64)
+        for depth, rank in levels:
+            shared[rank[starts[here]] == rank[starts[there]]] = depth
+        longer = shared > length[here]
+        length[here[longer]], source[here[longer]] = shared[longer], there[longer]
+    return length, source
 
 
 def _stretches(width: int):
@@ -48,18 +89,16 @@ def _stretches(width: int):
     return payload
 
 
-def _previous_factors(width: int):
+def _repeated(width: int):
     def matches(payloads: list[bytes], n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rank = suffix_ranks(np.frombuffer(b"".join(payloads), dtype=np.uint8), width)
+        levels = suffix_ranks(np.frombuffer(b"".join(payloads), dtype=np.uint8), width)
         first = np.cumsum([0, *map(len, payloads[:-1])])
-        windows = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-        rank = rank[windows]
-        order = np.argsort(rank, kind="stable")
-        same = rank[order][1:] == rank[order][:-1]
-        earlier, later = np.zeros(len(rank), dtype=bool), np.zeros(len(rank), dtype=bool)
-        earlier[order[1:]] = same
-        later[order[:-1]] = same
-        return earlier | later, earlier
+        length, source = previous_factors(
+            levels, np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n))
+        earlier = length >= width
+        hit = earlier.copy()
+        hit[source[earlier]] = True
+        return hit, earlier
     return matches
 
 
@@ -68,7 +107,7 @@ def _cut_bytes(text: bytes) -> Callable[[int, int], bytes]:
 
 
 def byte_unit(width: int) -> Unit:
-    return Unit(byte_symbols, width, max(1, width // 3), _stretches(width), _previous_factors(width), _cut_bytes)
+    return Unit(byte_symbols, width, max(1, width // 3), _stretches(width), _repeated(width), _cut_bytes)
 
 
 def _strip(width: int):

@@ -9,7 +9,7 @@ import pytest
 
 from marketlake.llm import paths, repeats
 from marketlake.llm.passages import remove_repeated_passages, word_unit
-from marketlake.llm.suffixes import remove_repeated_strings, suffix_ranks
+from marketlake.llm.suffixes import previous_factors, remove_repeated_strings, suffix_ranks
 
 from tests.llm.samples import frame, odd_rows
 
@@ -86,6 +86,20 @@ def test_empty_tables(spark):
 
 def test_suffix_ranks_sort_like_the_suffixes():
     data = b"abracadabra abracadabra"
-    rank = suffix_ranks(np.frombuffer(data, np.uint8), 5)
+    depth, rank = suffix_ranks(np.frombuffer(data, np.uint8), 5)[-1]
+    assert depth == 5
     prefixes = [data[i:i + 5].ljust(5, b"\0") for i in range(len(data))]
     assert np.array_equal(rank, np.unique(prefixes, return_inverse=True)[1])
+
+
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_previous_factors_match_brute_force(letters):
+    data = np.random.default_rng(letters).integers(97, 97 + letters, 400, dtype=np.uint8)
+    text, levels = data.tobytes() + bytes(range(32)), [8, 16, 20]
+    starts = np.flatnonzero(np.random.default_rng(9).random(400) < 0.7)
+    length, source = previous_factors(suffix_ranks(np.frombuffer(text, np.uint8), 20), starts)
+    for i, start in enumerate(starts):
+        def shared(j):
+            return max((d for d in levels if text[start:start + d] == text[starts[j]:starts[j] + d]), default=0)
+        assert length[i] == max(map(shared, range(i)), default=0)
+        assert source[i] < i and (source[i] < 0 or shared(source[i]) == length[i])
