@@ -12,12 +12,29 @@ from marketlake.llm.tables import SPACE, documents
 
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in a is that it for be with as was by on this are from at or have not "
-    "de la le les et des du un une en que qui dans pour par sur est avec "
-    "der die das und den von zu mit ist im nicht ein eine auf dem als "
-    "el los las y del se por con para una no es su lo al").split()
+#: Frequent function words by language.
+STOP_WORDS = {
+    "English": "the of and to in a is that it for be with as was by on this are from at or have not",
+    "French": "de la le les et des du un une en que qui dans pour par sur est avec",
+    "German": "der die das und den von zu mit ist im nicht ein eine auf dem als",
+    "Spanish": "de la el los las y del se en que por con para una un no es su lo al",
+    "Italian": "il di che la per un non sono",
+    "Portuguese": "o de que do da em para com",
+    "Dutch": "de het een van en dat niet zijn",
+    "Swedish": "och att det som är en på för",
+    "Danish": "og at det er en til på af",
+    "Finnish": "ja on ei että oli se hän ovat",
+    "Polish": "i w na się nie jest do że",
+    "Czech": "a v se na je že s to",
+    "Romanian": "și de la în a cu pe care",
+    "Hungarian": "a az és hogy nem egy is meg",
+    "Turkish": "ve bir bu için ile da de olarak",
+    "Russian": "и в не на что с по это",
+    "Ukrainian": "і в не на що з та це",
+    "Greek": "και το να του η της με για",
+}
+#: A word, or part of one, in a script that none of these languages uses.
+OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]]+"
 
 
 @dataclass(frozen=True)
@@ -57,10 +74,12 @@ RULES = (
 def measures(text: Column) -> Column:
     """A struct of the counts that the rules compare; NULL text counts as empty.
 
-    ``n_stop_words`` counts different stop words, the others count all places.
+    ``n_stop_words`` counts the different stop words of the language that has most of them; it is
+    NULL if over half the words are in a script of other languages.  The others count all places.
     """
     text = F.coalesce(text, F.lit(""))
-    stop_words = F.array(*map(F.lit, STOP_WORDS))
+    listed = [F.array(*map(F.lit, line.split())) for line in STOP_WORDS.values()]
+    any_language = F.array(*map(F.lit, dict.fromkeys(" ".join(STOP_WORDS.values()).split())))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(SPACE))) > 0)
     of_lines = let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("different")))
     return let(words(text), lambda w: let(of_lines, lambda x: F.struct(
@@ -70,7 +89,9 @@ def measures(text: Column) -> Column:
         (x.n - x.different).cast("long").alias("n_dup_lines"),
         words_in_repeats(w, 3).cast("long").alias("n_repeat_words"),
         x.n.cast("long").alias("n_lines"),
-        F.size(F.array_intersect(w, stop_words)).cast("long").alias("n_stop_words"))))
+        F.when(F.regexp_count(text, F.lit(OTHER_SCRIPT)) * 2 <= F.size(w), let(
+            F.array_intersect(w, any_language),
+            lambda s: F.greatest(*(F.size(F.array_intersect(s, x)) for x in listed)))).cast("long").alias("n_stop_words"))))
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
