@@ -75,7 +75,8 @@ def confirmed(texts: DataFrame, places: DataFrame, cut: Callable[[bytes], Callab
     wanted = places.groupBy("row_key").agg(F.collect_set("span").alias("wanted"))
     read = saved(texts.join(wanted, "row_key").mapInArrow(
         _read(cut, width), "row_key long, span long, digest binary"), "places")
-    first = [F.min(F.struct("row_key", "span")).alias("first")] if keep_first else []
-    twice = read.groupBy("digest").agg(F.count("*").alias("places"), *first).filter("places > 1")
-    both = read.join(twice, "digest")
-    return (both.filter("struct(row_key, span) <> first") if keep_first else both).select("row_key", "span")
+    # The places to leave out are told by text and position, so that no large group of copies meets in one task.
+    left_out = read.groupBy("digest").agg(
+        F.count("*").alias("places"), F.min(F.struct("row_key", "span")).alias("first")).filter(
+        F.lit(keep_first) | (F.col("places") == 1)).select("first.*")
+    return read.select("row_key", "span").join(left_out, ["row_key", "span"], "left_anti")
