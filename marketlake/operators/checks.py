@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from marketlake.contracts import ORDER_STATUSES, TableContract
 from marketlake.functions.conform import conform, rejected, strict_time
+from marketlake.operators.marts import MONEY
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -105,6 +106,21 @@ def conformance_rejects(raw: DataFrame, contract: TableContract) -> DataFrame:
                        F.col("n_values").cast("long"), F.col("n_rejected").cast("long"), "min_rejected")
 
 
+def money_left_out(raw: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """Per delivery and column of amounts: valid numbers, and those too large for the money type.
+
+    Totals are sums of ``MONEY`` values, so an amount beyond its range is missing from them.
+    """
+    typed = raw.select("ingestion_date", *(conform(F.col(c), "double").alias(c) for c in columns))
+    wide = typed.groupBy("ingestion_date").agg(*(x for i, c in enumerate(columns) for x in (
+        F.count(c).alias(f"_v{i}"), F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(MONEY).isNull()).alias(f"_o{i}"),
+        F.max(F.when(F.col(c).try_cast(MONEY).isNull(), F.abs(c))).alias(f"_m{i}"))))
+    long = _stack(wide, ["ingestion_date"], [(c, [f"_v{i}", f"_o{i}", f"_m{i}"]) for i, c in enumerate(columns)],
+                  ["column_name", "n_amounts", "n_left_out", "largest_left_out"])
+    return long.select(F.lit(table_name).alias("table_name"), "column_name", "ingestion_date",
+                       "n_amounts", "n_left_out", "largest_left_out")
+
+
 def duplicate_rows(raw: DataFrame, table_name: str, key: tuple[str, ...]) -> DataFrame:
     """Per delivery: rows, distinct rows, distinct keys and keys with conflicting rows.
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.contracts import (BY_NAME, LAKE_FILES, ORDER_ITEMS, ORDER_REVIEWS, ORDERS,
-                                  STATE_REGIONS, TABLES)
+from marketlake.contracts import (BY_NAME, LAKE_FILES, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS,
+                                  ORDERS, STATE_REGIONS, TABLES)
 from marketlake.operators import checks
 from marketlake.operators import marts as mart_ops
 from marketlake.plans.analytics import load_snapshot
@@ -49,6 +49,16 @@ def conformance_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
                           for c in TABLES if c.typed_fields])
 
 
+# Columns whose values are summed as money.
+AMOUNTS = ((ORDER_ITEMS, ("price", "freight_value")), (ORDER_PAYMENTS, ("payment_value",)))
+
+
+def money_overflow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery and column of amounts: numbers that are too large to be part of any money total."""
+    return checks._union([checks.money_left_out(read_table(spark, source_dir, c.raw), c.raw, columns)
+                          for c, columns in AMOUNTS])
+
+
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per table and delivery: rows, distinct rows, keys and keys with conflicting rows."""
     return checks._union([checks.duplicate_rows(read_table(spark, source_dir, c.raw), c.table, c.key)
@@ -140,6 +150,17 @@ CONFORMANCE_REJECTS_SQL = " UNION ALL ".join(
     for c in TABLES for f in c.typed_fields)
 
 
+def _overflow(table: str, column: str) -> str:
+    amount = csql.as_double(column)
+    beyond = f"{amount} IS NOT NULL AND {csql.money(amount)} IS NULL"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, ingestion_date, count({amount}) AS n_amounts, "
+            f"count(*) FILTER (WHERE {beyond}) AS n_left_out, max(abs({amount})) FILTER (WHERE {beyond}) "
+            f"AS largest_left_out FROM {table} GROUP BY ingestion_date")
+
+
+MONEY_OVERFLOW_SQL = " UNION ALL ".join(_overflow(c.raw, column) for c, columns in AMOUNTS for column in columns)
+
+
 def _duplicates(c) -> str:
     cols = ", ".join(c.source_columns)
     key = ", ".join(c.key)
