@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from marketlake.operators import supply
 from marketlake.plans import insights as jobs
 from tests.oracle import assert_matches
 
@@ -14,3 +16,14 @@ from tests.oracle import assert_matches
 def test_matches_reference_sql(spark, request, scale, name):
     source = request.getfixturevalue(scale)
     assert_matches(getattr(jobs, name)(spark, source), getattr(jobs, name.upper() + "_SQL"), source)
+
+
+def test_closest_place_is_exact_without_comparing_all_places():
+    random = np.random.default_rng(5)
+    crowded = random.normal(0.5, 0.001, (3000, 3))
+    places = np.concatenate([crowded, random.normal(0, 1, (3000, 3)), crowded[:50]])
+    places /= np.linalg.norm(places, axis=1)[:, None]
+    points, targets = places[::2], places[1::3]
+    gaps = np.linalg.norm(points[:, None] - targets[None], axis=2)
+    found = supply.closest(points, targets)
+    assert np.array_equal(gaps[np.arange(len(points)), found], gaps.min(axis=1))
