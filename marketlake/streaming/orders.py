@@ -1,8 +1,9 @@
 """Structured Streaming over order deliveries.
 
 Deliveries land as Parquet files of raw order text (plus ``ingestion_date``)
-in a folder; the stream reads them with a declared schema, one file per
-micro-batch.  State is a streaming aggregation keyed by ``order_id`` kept in
+in a folder; the stream reads them with a declared schema.  All files that have
+landed since the last run make one micro-batch, so a large delivery costs one merge,
+however many files it has.  State is a streaming aggregation keyed by ``order_id`` kept in
 Spark's checkpointed state store; each micro-batch emits the orders whose
 state changed (update mode) and ``foreachBatch`` merges them into the buckets of
 the target table that they fall into.
@@ -28,10 +29,9 @@ CURRENT_ORDERS = "orders_current"
 FIRST_PURCHASE = "order_first_purchase"
 
 
-def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw order deliveries as a stream, schema declared, oldest files first."""
+def read_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw order deliveries as a stream, schema declared."""
     return (spark.readStream.schema(ORDERS.raw_schema())
-            .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
             .parquet(landing_dir))
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from marketlake.contracts import ORDERS
 from marketlake.plans import changes
+from marketlake.sources.buckets import BucketedArea
 from marketlake.streaming import orders as stream_orders
 from tests.helpers import raw_frame
 
@@ -59,3 +60,12 @@ def test_stream_restart_is_exactly_once(spark, tmp_path):
     by_day = stream_orders.orders_by_day(spark, landing, str(tmp_path / "by_day")).collect()
     assert sorted((r.purchase_date, r.n_orders) for r in by_day) == [(dt.date(2024, 1, 5), 1),
                                                                      (dt.date(2026, 4, 1), 2)]
+
+
+def test_stream_merges_a_delivery_of_many_files_once(spark, tmp_path):
+    raw = raw_frame(spark, ORDERS, _rows(), None)
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    raw.repartition(4, "order_id", "order_status").write.parquet(landing)
+    assert len(list((tmp_path / "landing").glob("*.parquet"))) > 1
+    assert _state(stream_orders.ingest_orders(spark, landing, work)) == EXPECTED
+    assert BucketedArea(spark, f"{work}/target", "order_id").meta["last_batch_id"] == 0
