@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.marts import Marts
+from marketlake.session import shared_dir
+from marketlake.sources import lake
 
 TEST_FROM = dt.date(2026, 1, 1)
 
@@ -95,6 +97,9 @@ def _pipeline(numeric: list[str], categorical: list[str], label: str) -> Pipelin
 def fit_and_score(examples: DataFrame, label: str, numeric: list[str], categorical: list[str],
                   model_root: str | None, out: str) -> tuple[DataFrame, PipelineModel]:
     data = examples.withColumn("_label", F.col(label).cast("double"))
+    # Saved first, as fitting and scoring read the examples several times.
+    path = lake.write_version(data, f"{shared_dir(data.sparkSession)}/marketlake/models", "examples")
+    data = data.sparkSession.read.schema(data.schema).parquet(path)
     train = data.where(~F.col("is_test"))
     model = _pipeline(numeric, categorical, "_label").fit(train)
     if model_root:

@@ -44,3 +44,11 @@ def test_examples_split_on_purchase_date(spark, marts):
     wrong = ex.join(marts.fact_orders.select("order_id", "purchase_ts"), "order_id").where(
         F.col("is_test") != (F.to_date("purchase_ts") >= F.lit(dt.date(2026, 1, 1))))
     assert wrong.count() == 0
+
+
+def test_fitting_and_scoring_share_saved_examples(spark):
+    rows = [(f"o{i}", i % 3 == 0, i % 5 == 0, float(i % 7)) for i in range(60)]
+    examples = spark.createDataFrame(rows, "order_id string, low boolean, is_test boolean, days double")
+    scored, _ = models.fit_and_score(examples, "low", ["days"], [], None, "p_low")
+    assert scored.inputFiles() and all("/examples/" in f for f in scored.inputFiles())
+    assert sorted((r.order_id, r.low, r.is_test) for r in scored.collect()) == sorted(r[:3] for r in rows)
