@@ -49,8 +49,6 @@ CUES = (
     ("(?i)(?:" + PASSWORD_WORDS + ")" + _TO_VALUE, r"^(?=.*[0-9])(?=.*[^0-9.:/-]).{6,}$"),
     (r"(?i)(?:password|passwd|pwd|secret|token|api.?key|access.?key|credential|ssn|iban|passport|account)\W{0,4}$", None),
 )
-#: The trees are fitted on about this many right and as many wrong candidates.
-EXAMPLES = 20_000
 TREES, DEPTH = 8, 3
 #: Share of the selected candidates that must be right on the training texts.
 PRECISION = 0.95
@@ -167,15 +165,14 @@ def _nested(node):
             _nested(node.leftChild()), _nested(node.rightChild()))
 
 
-def planted(docs: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Pieces of real texts with an invented secret in the middle: ``id, piece, secret``.
+def planted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """A piece of each text with an invented secret in the middle: ``id, piece, secret``.
 
     The secrets have the formats of hexadecimal and mixed keys, of keys with a prefix and of
     grouped identifiers.  Half of them follow an assignment, the others stand among words.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
-    drawn = docs.select(docs[id_col].alias("id"), text.alias("text"), F.xxhash64(docs[id_col], text).alias("h")).filter(
-        F.pmod("h", F.lit(1 << 20)) < share * (1 << 20))
+    drawn = docs.select(docs[id_col].alias("id"), text.alias("text"), F.xxhash64(docs[id_col], text).alias("h"))
     pick = lambda n, salt: F.pmod(F.xxhash64("h", F.lit(salt)), F.lit(n)).cast("int")
     digest = F.sha2(F.col("h").cast("string"), 256)
     mixed = F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", "")
@@ -191,28 +188,23 @@ def planted(docs: DataFrame, share: float, id_col: str = "doc_id", text_col: str
         "id", F.concat("before", "lead", "secret", F.lit(" and")).alias("piece"), "secret")
 
 
-def fit_trees(docs: DataFrame, examples: int = EXAMPLES, id_col: str = "doc_id", text_col: str = "text") -> Trees:
-    """Learn to tell secrets from other words with digits.
+def fit_trees(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Trees:
+    """Learn to tell secrets from other words with digits, from the candidates of all texts.
 
     No table says which words are secrets.  So right examples are the ones that ``planted``
-    puts into about ``examples`` texts, and those that a cue before them calls for; wrong ones are drawn from the
-    other candidates of all texts, about ``examples`` of them, each standing for its
-    share.  A quarter of the examples is kept from the fit and sets the threshold.
+    puts into a piece of each text, and those that a cue before them calls for; wrong ones are all
+    other candidates.  Examples with equal features are counted and stand in one row, weighted by
+    their number.  A quarter of the examples is kept from the fit and sets the threshold.
     Without both right and wrong examples the trees select nothing.
     """
-    found = docs.select(docs[id_col].alias("id"), F.inline(candidates(docs[text_col])))
-    found = found.withColumn("label", ((F.col("cue") > 0) | (F.col("after_sign") > 0) & _is_token(F.col("found"))).cast("double"))
-    totals = {r["label"]: r["count"] for r in found.groupBy("label").count().collect()}
-    if 0.0 not in totals:
-        return Trees()
-    stands_for = F.when(F.col("label") > 0, max(totals.get(1.0, 0) / examples, 1.0)).otherwise(max(totals[0.0] / examples, 1.0))
-    own = found.withColumn("weight", stands_for).filter(
-        F.pmod(F.xxhash64("id", "start", "found"), F.lit(1 << 30)) * F.col("weight") < (1 << 30))
-    invented = planted(docs, min(1.0, examples / max(docs.count(), 1)), id_col, text_col)
-    invented = invented.select("id", "secret", F.inline(candidates(F.col("piece")))).filter("found = secret").drop("secret")
-    drawn = own.unionByName(invented.withColumns({"label": F.lit(1.0), "weight": F.lit(1.0)}))
+    found = docs.select(F.inline(candidates(docs[text_col])))
+    own = found.withColumn("label", ((F.col("cue") > 0) | (F.col("after_sign") > 0) & _is_token(F.col("found"))).cast("double"))
+    invented = planted(docs, id_col, text_col)
+    invented = invented.select("secret", F.inline(candidates(F.col("piece")))).filter("found = secret").drop("secret")
+    examples = own.unionByName(invented.withColumn("label", F.lit(1.0)))
     held_out = F.pmod(F.xxhash64("found"), F.lit(4)) == 0
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(drawn).withColumn("held_out", held_out).persist()
+    counted = examples.groupBy(*FEATURES, "label", held_out.alias("held_out")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(counted).persist()
     try:
         known = rows.filter("not held_out")
         if known.select("label").distinct().count() < 2:
