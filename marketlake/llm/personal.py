@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import isqrt
 from operator import or_
 
 from pyspark.ml.classification import GBTClassifier
@@ -49,7 +50,7 @@ CUES = (
     ("(?i)(?:" + PASSWORD_WORDS + ")" + _TO_VALUE, r"^(?=.*[0-9])(?=.*[^0-9.:/-]).{6,}$"),
     (r"(?i)(?:password|passwd|pwd|secret|token|api.?key|access.?key|credential|ssn|iban|passport|account)\W{0,4}$", None),
 )
-TREES, DEPTH = 8, 3
+TREES, DEPTH, LEAST_BINS = 8, 3, 32
 #: Share of the selected candidates that must be right on the training texts.
 PRECISION = 0.95
 FEATURES = ("length", "digits", "upper", "hex", "marks", "variety", "quoted", "after_sign", "cue")
@@ -165,6 +166,17 @@ def _nested(node):
             _nested(node.leftChild()), _nested(node.rightChild()))
 
 
+def boosted(examples: DataFrame) -> Trees:
+    """Trees fitted to all ``examples``: rows of ``features, label, weight``.  There are none without both labels."""
+    sizes = [r["count"] for r in examples.groupBy("label").count().collect()]
+    if len(sizes) < 2:
+        return Trees()
+    # Spark draws the possible thresholds from at most maxBins * maxBins rows, so this many bins make it read all.
+    bins = max(LEAST_BINS, isqrt(sum(sizes)) + 1)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=bins, seed=3, weightCol="weight").fit(examples)
+    return Trees(tuple(_nested(t._call_java("rootNode")) for t in model.trees), tuple(model.treeWeights))
+
+
 def planted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A piece of each text with an invented secret in the middle: ``id, piece, secret``.
 
@@ -206,11 +218,9 @@ def fit_trees(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     counted = examples.groupBy(*FEATURES, "label", held_out.alias("held_out")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(counted).persist()
     try:
-        known = rows.filter("not held_out")
-        if known.select("label").distinct().count() < 2:
-            return Trees()
-        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, weightCol="weight").fit(known)
-        trees = Trees(tuple(_nested(t._call_java("rootNode")) for t in model.trees), tuple(model.treeWeights))
+        trees = boosted(rows.filter("not held_out"))
+        if not trees.trees:
+            return trees
         margins = rows.filter("held_out").select(trees.margin(F.struct(*FEATURES)).alias("m"), "label", "weight").groupBy("m").agg(
             F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")).orderBy(F.desc("m")).collect()
         threshold, seen, right = float("inf"), 0.0, 0.0
