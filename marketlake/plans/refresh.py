@@ -49,7 +49,8 @@ def _apply(area: BucketedArea, delivered: dict[str, DataFrame]) -> str:
         if table == CURRENT_ORDERS:
             merged = changes.merge_orders(old, new)
         else:
-            merged = current.NEWEST[table](new if old is None else old.unionByName(new))
+            # Shuffled by order once, which serves the choice of the newest rows and the buckets.
+            merged = current.NEWEST[table]((new if old is None else old.unionByName(new)).repartition("order_id"))
         area.replace(table, merged, touched[table])
     run_all([lambda t=t: merge(t) for t in touched])
 
@@ -62,14 +63,13 @@ def _apply(area: BucketedArea, delivered: dict[str, DataFrame]) -> str:
     new = dict(zip((ITEMS, FACTS), current.facts(*map(named_rows, (CURRENT_ORDERS, *current.NEWEST)))))
 
     before = area.read(FACTS, buckets)
-    before = None if before is None else before.join(orders, "order_id", "left_semi")
 
     def refresh(table: str) -> None:
         old = area.read(table, buckets)
         area.replace(table, new[table] if old is None else old.join(orders, "order_id", "left_anti").unionByName(new[table]), buckets)
     run_all([lambda t=t: refresh(t) for t in new])
-    after = area.read(FACTS, buckets).join(orders, "order_id", "left_semi")
-    return lake.write_version(current.monthly_changes(before, after), area.root, "monthly_changes")
+    # Orders that the delivery does not name count equally before and after, so they need no join to leave them out.
+    return lake.write_version(current.monthly_changes(before, area.read(FACTS, buckets)), area.root, "monthly_changes")
 
 
 def refresh_facts(spark: SparkSession, raw: dict[str, DataFrame], state_root: str, buckets: int | None = None) -> BucketedArea:
@@ -87,7 +87,7 @@ def refresh_facts(spark: SparkSession, raw: dict[str, DataFrame], state_root: st
     digests = _all_digests(raw)
     def apply(rows: Column) -> str:
         delivered = {t: raw[t].where(rows) for t in current.NEWEST}
-        delivered[CURRENT_ORDERS] = changes.delivered_orders(changes.reduced_deliveries(raw["orders"].where(rows)))
+        delivered[CURRENT_ORDERS] = changes.delivered_orders(changes.reduced_deliveries(raw["orders"].where(rows).repartition("order_id")))
         return _apply(area, delivered)
     for date in deliveries_to_apply(area, digests):
         path = apply(F.col("ingestion_date") == F.lit(date))

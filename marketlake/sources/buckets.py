@@ -34,13 +34,23 @@ class BucketedArea:
         self.tables: dict[str, dict] = manifest["tables"]
         self.meta: dict = manifest["meta"]
         self.meta.setdefault("buckets", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        if not self.tables:  # areas published without this entry keep the buckets that their files are in
+            self.meta["hash"] = "hash"
 
     def forget(self) -> None:
         """Start from nothing; what is published stays readable until the next ``publish``."""
-        self.tables, self.meta = {}, {"buckets": self.meta["buckets"]}
+        self.tables, self.meta = {}, {"buckets": self.meta["buckets"], "hash": "hash"}
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.meta["buckets"])).cast("int")
+        # Spark deals rows out by the same hash, so rows shuffled by key are in their buckets already.
+        hashed = F.hash(self.key) if self.meta.get("hash") == "hash" else F.xxhash64(self.key)
+        return F.pmod(hashed, F.lit(self.meta["buckets"])).cast("int")
+
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each bucket together; costs no shuffle if they were last shuffled by key alone."""
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        aligned = self.meta.get("hash") == "hash" and partitions == self.meta["buckets"]
+        return rows.repartition(F.col(self.key) if aligned else self.bucket())
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the keys of ``rows`` fall into."""
@@ -60,7 +70,7 @@ class BucketedArea:
     def replace(self, table: str, rows: DataFrame, buckets: Iterable[int]) -> None:
         """Write ``rows`` as the whole new content of ``buckets``; the others keep their files."""
         path = lake.new_version(self.root, table)
-        rows.withColumn(_BUCKET, self.bucket()).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        self.by_bucket(rows).withColumn(_BUCKET, self.bucket()).write.partitionBy(_BUCKET).parquet(path)
         written = {name.partition("=")[2]: f"{path}/{name}" for name in fs.list_names(self.spark, path, dirs_only=True)
                    if name.startswith(f"{_BUCKET}=")}
         changed = {str(b) for b in buckets}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,26 @@ def test_no_deliveries(spark, tmp_path):
 def test_matches_reference_sql(spark, request, scale):
     source = request.getfixturevalue(scale)
     assert_matches(refresh.facts_incremental_refresh(spark, source), refresh.FACTS_INCREMENTAL_REFRESH_SQL, source)
+
+
+def test_rows_shuffled_by_key_are_written_without_another_shuffle(spark, tmp_path):
+    area = BucketedArea(spark, str(tmp_path), "order_id")
+    rows = spark.range(500).select(F.col("id").cast("string").alias("order_id"), F.lit(1).alias("n"))
+    summed = rows.repartition("order_id").groupBy("order_id", "n").agg(F.count("*").alias("rows"))
+    plan = area.by_bucket(summed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    area.replace("sums", summed, range(area.meta["buckets"]))
+    assert all(len(list(Path(folder).glob("part-*"))) == 1 for folder in area.tables["sums"]["folders"].values())
+
+
+def test_an_area_published_with_other_buckets_keeps_them(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("order_id"))
+    area = BucketedArea(spark, str(tmp_path), "order_id", 16)
+    del area.meta["hash"]  # as areas were published before they noted their hash
+    area.replace("ids", rows, range(16))
+    area.publish()
+    again = BucketedArea(spark, str(tmp_path), "order_id")
+    one = rows.where("order_id = '7'")
+    assert one.exceptAll(again.read("ids", again.buckets_of(one))).isEmpty()
+    again.replace("ids", again.read("ids"), range(16))
+    assert again.read("ids").count() == 100
