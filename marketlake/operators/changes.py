@@ -67,18 +67,18 @@ def merge_orders(current: DataFrame | None, delta: DataFrame) -> DataFrame:
     """Merge delivery rows into the current-orders table by order_id.
 
     A row from a delivery at least as new as the current one replaces it; the
-    first date is the smaller of the two.
+    first date is the smaller of the two.  Unlike a full join, the aggregate leaves the
+    rows partitioned by order, so writing them in buckets takes no further shuffle.
     """
     if current is None:
         return delta
-    c, d = current.alias("c"), delta.alias("d")
-    joined = c.join(d, F.col("c.order_id") == F.col("d.order_id"), "full")
-    take_new = F.col("d.order_id").isNotNull() & (
-        F.col("c.order_id").isNull() | (F.col("d.last_ingestion_date") >= F.col("c.last_ingestion_date")))
-    cols = [F.when(take_new, F.col(f"d.{v}")).otherwise(F.col(f"c.{v}")).alias(v) for v in ORDER_VALUES]
-    cols.append(F.least("c.first_ingestion_date", "d.first_ingestion_date").alias("first_ingestion_date"))
-    cols.append(F.greatest("c.last_ingestion_date", "d.last_ingestion_date").alias("last_ingestion_date"))
-    return joined.select(*cols)
+    rows = current.repartition("order_id").withColumn("_new", F.lit(False)).unionByName(delta.withColumn("_new", F.lit(True)))
+    newest = F.max(F.struct("last_ingestion_date", "_new", *ORDER_VALUES[1:])).alias("_newest")
+    # Rows without an order id belong to different orders, so each delivery's stays.
+    unknown = F.when(F.col("order_id").isNull(), F.col("last_ingestion_date")).alias("_unknown")
+    merged = rows.groupBy("order_id", unknown).agg(newest, F.min("first_ingestion_date").alias("first_ingestion_date"))
+    return merged.select("order_id", *[F.col(f"_newest.{c}").alias(c) for c in ORDER_VALUES[1:]],
+                         "first_ingestion_date", F.col("_newest.last_ingestion_date").alias("last_ingestion_date"))
 
 
 def replace_by_key(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:

@@ -31,14 +31,16 @@ def _all_digests(raw: dict[str, DataFrame]) -> dict[str, str]:
     return {d: " ".join(f"{t}={digests.get(d, 0)}" for t, digests in zip(tables, found)) for d in dates}
 
 
-def _apply(area: BucketedArea, delivered: dict[str, DataFrame]) -> str:
+def _apply(area: BucketedArea, delivered: dict[str, DataFrame], ids: dict[str, DataFrame]) -> str:
     """Merge delivered rows and recompute the facts of the orders they name.
 
+    ``ids`` holds the order ids that each table names; an id may come several times.
     Returns the folder that says by how much the monthly figures changed.
     """
     spark = area.spark
-    named = [rows.select("order_id", F.lit(table).alias("table")) for table, rows in delivered.items()]
-    path = lake.write_version(reduce(DataFrame.unionByName, named).distinct().withColumn("bucket", area.bucket()), area.root, "changed")
+    # Written as delivered: the joins below shuffle the ids anyway, and drop repeats before they do.
+    named = [rows.select("order_id", F.lit(table).alias("table")) for table, rows in ids.items()]
+    path = lake.write_version(reduce(DataFrame.unionByName, named).withColumn("bucket", area.bucket()), area.root, "changed")
     changed = spark.read.schema("order_id string, table string, bucket int").parquet(path)
     touched: dict[str, list[int]] = {}
     for row in changed.select("table", "bucket").distinct().collect():  # at most one row per table and bucket
@@ -87,8 +89,10 @@ def refresh_facts(spark: SparkSession, raw: dict[str, DataFrame], state_root: st
     digests = _all_digests(raw)
     def apply(rows: Column) -> str:
         delivered = {t: raw[t].where(rows) for t in current.NEWEST}
-        delivered[CURRENT_ORDERS] = changes.delivered_orders(changes.reduced_deliveries(raw["orders"].where(rows).repartition("order_id")))
-        return _apply(area, delivered)
+        orders = raw["orders"].where(rows)
+        ids = delivered | {CURRENT_ORDERS: orders}
+        delivered[CURRENT_ORDERS] = changes.delivered_orders(changes.reduced_deliveries(orders.repartition("order_id")))
+        return _apply(area, delivered, ids)
     for date in deliveries_to_apply(area, digests):
         path = apply(F.col("ingestion_date") == F.lit(date))
         area.meta["monthly_changes"] = area.meta.get("monthly_changes", {}) | {date.isoformat(): path}

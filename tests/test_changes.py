@@ -38,6 +38,17 @@ def test_merge_is_idempotent_and_resumes(spark, tmp_path):
     assert _state(changes.merge_order_deliveries(spark, raw, str(tmp_path))) == EXPECTED
 
 
+def test_merge_keeps_rows_without_order_id_and_the_newest_delivery(spark):
+    # Made-up orders: two deliveries hold a row without an id, and the older delivery is merged last.
+    def delivered(day, *ids):
+        rows = [_rows()[0] | {"order_id": i, "order_status": f"of {day}", "ingestion_date": day} for i in ids]
+        return changes.changes.delivered_orders(changes.changes.reduced_deliveries(raw_frame(spark, ORDERS, rows, None)))
+    merged = changes.changes.merge_orders(delivered(D2, "o1", None), delivered(D1, "o1", "o2", None, None))
+    got = {(r.order_id, r.order_status, r.first_ingestion_date, r.last_ingestion_date) for r in merged.collect()}
+    assert merged.count() == 4 and got == {("o1", f"of {D2}", D1, D2), ("o2", f"of {D1}", D1, D1),
+                                           (None, f"of {D1}", D1, D1), (None, f"of {D2}", D2, D2)}
+
+
 def test_change_capture(spark):
     raw = raw_frame(spark, ORDERS, _rows(), None)
     got = sorted(tuple(r) for r in changes.changes.change_capture(raw).collect())

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.contracts import BY_NAME
+from marketlake.operators import changes as operators
 from marketlake.plans import changes, refresh
+from marketlake.sources import lake
 from marketlake.sources.buckets import BucketedArea
 from marketlake.sources.tables import read_table
 from tests.helpers import raw_frame
@@ -146,6 +148,28 @@ def test_rows_shuffled_by_key_are_written_without_another_shuffle(spark, tmp_pat
     assert all(len(list(Path(folder).glob("part-*"))) == 1 for folder in area.tables["sums"]["folders"].values())
 
 
+def _exchanges(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_merged_orders_are_shuffled_once(spark, tmp_path):
+    reduced = lambda rows: operators.delivered_orders(operators.reduced_deliveries(
+        raw_frame(spark, BY_NAME["orders"], rows, None).repartition("order_id")))
+    area = BucketedArea(spark, str(tmp_path), "order_id")
+    area.replace("orders", reduced([_order(f"o{i}", D1) for i in range(50)]), range(area.meta["buckets"]))
+    merged = operators.merge_orders(area.read("orders"), reduced([_order(f"o{i}", D2) for i in range(40, 60)]))
+    assert _exchanges(area.by_bucket(merged)) == 2  # the rows before and the delivered ones, each once
+    assert merged.groupBy("first_ingestion_date", "last_ingestion_date").count().orderBy("count").collect() == [
+        (D1, D2, 10), (D2, D2, 10), (D1, D1, 40)]
+
+
+def test_ids_that_a_delivery_names_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    found, write = {}, lake.write_version
+    monkeypatch.setattr(lake, "write_version", lambda rows, root, table: (found.update({table: _exchanges(rows)}), write(rows, root, table))[1])
+    assert _facts(refresh.refresh_facts(spark, _raw(spark), str(tmp_path))) == EXPECTED
+    assert found["changed"] == 0
+
+
 def test_an_area_published_with_other_buckets_keeps_them(spark, tmp_path):
     rows = spark.range(100).select(F.col("id").cast("string").alias("order_id"))
     area = BucketedArea(spark, str(tmp_path), "order_id", 16)
