buyer_value_scores: sum up the buyers once, not twice

Symptom: buyer_value_scores costs twice what joining and summing up the orders takes.
Evidence: The buyers are computed from the raw tables to find the limits between scores, and computed again to be scored. Each pass shuffled about 122 MB on 10 times the tables.
Fix: Save the buyers, one row each, in the checkpoint folder, and read them for both steps.
Effect: at 1 GB of input CPU 493 -> 382 s, shuffle 2.47 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.49 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 315 -> 315 MB; at 6 GB of input CPU 1515 -> 931 s, shuffle 14.75 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.96 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 361 -> 361 MB; with hot keys, at 1 GB of input CPU 503 -> 340 s, shuffle 2.42 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.49 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.marts import MONEY, Marts
 from marketlake.operators.ranking import cumulative_rank
+from marketlake.session import shared_dir
 
 #: Scores run from 1 to this number.
 SCORE_LEVELS = 5
@@ -44,6 +45,9 @@ def buyer_value_scores(m: Marts) -> DataFrame:
         F.to_date(F.max("purchase_ts")).alias("last_purchase"), F.count(F.lit(1)).alias("n_orders"),
         F.coalesce(F.sum("items_price").try_cast(MONEY), F.lit(0).cast(MONEY)).alias("spent"))
     measures = {"recency_score": F.unix_date("last_purchase"), "frequency_score": F.col("n_orders"), "value_score": F.col("spent")}
+    # Saved, as the cuts are read off all buyers before any can be scored.
+    shared_dir(buyers.sparkSession)
+    buyers = buyers.checkpoint(eager=True)
     cuts = _score_cuts(buyers, measures)
 
     def score(name: str) -> Column:
